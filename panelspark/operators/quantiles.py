@@ -87,13 +87,13 @@ def period_buckets(
     return joined.withColumn(name, b).drop("_e", "_e_min", "_e_max", "_e_n")
 
 
-def pooled_edges(df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+def pooled_edges(df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None) -> list[float] | None:
     """Exact interpolated percentiles over the whole column, computed by a distributed sort.
 
     Rows are range-partitioned on the value and numbered by a running count
     per partition, so the positions ``floor(h)`` and ``floor(h)+1`` with
     ``h = (n-1)p`` can be picked out by a join with a tiny position table.
-    Returns one row with an ``edges`` array.
+    Returns the edges (one per probability), or None for an empty column.
     """
     vals = df.where(F.col(value).isNotNull()).select(_normalised(value).alias("v"))
     n_parts = partitions or vals.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -129,4 +129,15 @@ def pooled_edges(df: DataFrame, value: str, probs: Sequence[float], partitions:
             .alias("e"),
         )
     )
-    return res.agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "e"))), lambda s: s["e"]).alias("edges"))
+    edges = sorted((r["k"], r["e"]) for r in res.collect())
+    sorted_vals.unpersist()
+    if n == 0:
+        return None
+    return [e for _, e in edges]
+
+
+def edges_literal(edges: Sequence[float] | None) -> Column:
+    """A constant edge array for :func:`bucket_of` (null when there are no edges)."""
+    if edges is None:
+        return F.lit(None).cast("array<double>")
+    return F.array(*[F.lit(float(e)) for e in edges])
