@@ -9,8 +9,9 @@ ties arbitrarily.
 Per-period edges use Spark's exact ``percentile`` aggregate, which combines
 value counts on the map side and keeps one group's distinct values in the
 final task: fine for cross-sections (one month of a panel). Sorts pooled over
-the whole panel use :func:`pooled_edges`, which finds the order statistics by
-a range-partitioned sort so no single task ever holds the whole column.
+the whole panel, and any grouping whose groups can be very large, use
+:func:`sorted_group_edges`, which finds the order statistics by a
+range-partitioned sort so no single task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import checkpoint_root
+
 
 def quantile_probs(q: int) -> list[float]:
     """Interior cut points ``k/q`` for ``k = 1 .. q-1``."""
@@ -87,53 +90,75 @@ def period_buckets(
     return joined.withColumn(name, b).drop("_e", "_e_min", "_e_max", "_e_n")
 
 
-def pooled_edges(df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None) -> list[float] | None:
-    """Exact interpolated percentiles over the whole column, computed by a distributed sort.
-
-    Rows are range-partitioned on the value and numbered by a running count
-    per partition, so the positions ``floor(h)`` and ``floor(h)+1`` with
-    ``h = (n-1)p`` can be picked out by a join with a tiny position table.
-    Returns the edges (one per probability), or None for an empty column.
+def sorted_group_edges(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], name: str = "edges", partitions: int | None = None
+) -> DataFrame:
+    """Exact interpolated percentiles per group (or pooled, with no keys) by a distributed sort.
+
+    Rows are range-partitioned on ``(keys, value)``, so a group of any size is
+    spread over many tasks, and numbered within each partition. A small table
+    of per-partition counts gives every row its position in its group; the
+    rows at positions ``floor(h)`` and ``floor(h) + 1`` (``h = (n - 1) p``)
+    are picked by a join with the wanted positions and interpolated. Returns
+    ``keys`` plus an array column ``name`` with one edge per probability.
     """
-    vals = df.where(F.col(value).isNotNull()).select(_normalised(value).alias("v"))
-    n_parts = partitions or vals.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sorted_vals = vals.repartitionByRange(int(n_parts), "v").sortWithinPartitions("v")
-    sorted_vals = sorted_vals.select(
-        "v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("rid")
-    ).persist()
-    # Per-partition counts form a table with one row per partition.
-    counts = sorted_vals.groupBy("pid").agg(F.count("*").alias("cnt"), F.min("rid").alias("rid0"))
-    w = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("pid", "rid0", F.coalesce(F.sum("cnt").over(w), F.lit(0)).alias("off"), "cnt")
-    n = offsets.agg(F.sum("cnt")).collect()[0][0] or 0
-    positioned = sorted_vals.join(F.broadcast(offsets.select("pid", "rid0", "off")), "pid").select(
-        "v", (F.col("off") + F.col("rid") - F.col("rid0")).alias("pos")
-    )
+    keys = list(keys)
     spark = df.sparkSession
-    rows = []
-    for k, p in enumerate(probs):
-        h = (n - 1) * float(p)
-        lo = int(h // 1)
-        rows.append((k, h, lo, min(lo + 1, max(n - 1, 0))))
-    wanted = spark.createDataFrame(rows, "k int, h double, lo long, hi long")
-    need = wanted.select(F.explode(F.array("lo", "hi")).alias("pos")).distinct()
-    picked = positioned.join(F.broadcast(need), "pos").select("pos", "v").distinct()
-    res = (
-        wanted.join(F.broadcast(picked.select(F.col("pos").alias("lo"), F.col("v").alias("v_lo"))), "lo")
-        .join(F.broadcast(picked.select(F.col("pos").alias("hi"), F.col("v").alias("v_hi"))), "hi")
-        .select(
-            "k",
-            # Same interpolation arithmetic as Spark's percentile aggregate.
-            F.when(F.col("lo") == F.col("hi"), F.col("v_lo"))
-            .otherwise((F.col("hi") - F.col("h")) * F.col("v_lo") + (F.col("h") - F.col("lo")) * F.col("v_hi"))
-            .alias("e"),
-        )
+    n_parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    vals = df.where(F.col(value).isNotNull()).select(*keys, _normalised(value).alias("_v"))
+    # Partition ids and row numbers must come from one evaluation of the sort, so
+    # the numbered rows are written once to the shared checkpoint folder.
+    checkpoint_root(spark)
+    sorted_vals = (
+        vals.repartitionByRange(n_parts, *keys, "_v")
+        .sortWithinPartitions(*keys, "_v")
+        .select(*keys, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_rid"))
+        .checkpoint(eager=True)
+    )
+    # One row per (partition, group): at most partitions + groups rows.
+    counts = sorted_vals.groupBy("_pid", *keys).agg(F.count("*").alias("_cnt"), F.min("_rid").alias("_rid0"))
+    w_prev = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*keys)
+    offsets = counts.select(
+        "_pid", *keys, "_rid0", F.coalesce(F.sum("_cnt").over(w_prev), F.lit(0)).alias("_off"), F.sum("_cnt").over(w_all).alias("_n")
+    )
+    positioned = sorted_vals.join(offsets.drop("_n"), ["_pid", *keys]).select(
+        *keys, "_v", (F.col("_off") + F.col("_rid") - F.col("_rid0")).alias("_pos")
     )
-    edges = sorted((r["k"], r["e"]) for r in res.collect())
-    sorted_vals.unpersist()
-    if n == 0:
+    sizes = offsets.select(*keys, "_n").distinct()
+    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
+    wanted = sizes.select(*keys, "_n", F.posexplode(prob_arr).alias("_k", "_p")).select(
+        *keys, "_k", (F.col("_p") * (F.col("_n") - 1)).alias("_h")
+    )
+    wanted = wanted.select(
+        *keys, "_k", "_h", F.floor("_h").alias("_lo"), F.least(F.floor("_h") + 1, F.ceil("_h")).alias("_hi")
+    )
+    need = wanted.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
+    picked = positioned.join(need, [*keys, "_pos"], "left_semi")
+    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    res = wanted.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).select(
+        *keys,
+        "_k",
+        # Same interpolation arithmetic as Spark's percentile aggregate.
+        F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo"))
+        .otherwise((F.col("_hi") - F.col("_h")) * F.col("_vlo") + (F.col("_h") - F.col("_lo")) * F.col("_vhi"))
+        .alias("_e"),
+    )
+    packed = F.array_sort(F.collect_list(F.struct("_k", "_e")))
+    return res.groupBy(*keys).agg(F.transform(packed, lambda s: s["_e"]).alias(name))
+
+
+def pooled_edges(df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None) -> list[float] | None:
+    """Exact interpolated percentiles of a whole column, computed by :func:`sorted_group_edges`.
+
+    The edges are as many numbers as ``probs``, so they come back to the
+    caller as a list; None for an empty column.
+    """
+    rows = sorted_group_edges(df, [], value, probs, "edges", partitions).collect()
+    if not rows:
         return None
-    return [e for _, e in edges]
+    return [float(e) for e in rows[0]["edges"]]
 
 
 def edges_literal(edges: Sequence[float] | None) -> Column:
