@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelspark.models import folds as fl
 from panelspark.models import linear
+from panelspark.models.boosting import BoostParams, FoldBooster, fold_predictions
 from panelspark.operators.quantiles import sorted_group_edges
 from panelspark.plans.common import OPTION_FEATURES, complete_option_panel, option_panel, table
 
@@ -206,3 +207,46 @@ m AS (SELECT fold, median(iv) AS m_iv, median(gamma) AS m_gamma, median(vega) AS
 SELECT CAST(te.fold AS INTEGER) AS fold, te.option_id, te.date, coalesce(iv, m_iv) AS iv, coalesce(gamma, m_gamma) AS gamma,
        coalesce(vega, m_vega) AS vega
 FROM te JOIN m USING (fold)"""
+
+
+# Boosting settings of the option study.
+GBM_PARAMS = dict(n_rounds=100, learning_rate=0.1, max_depth=3, reg_lambda=0.0, min_child_rows=1)
+DEPTHWISE_L2_PARAMS = dict(n_rounds=100, learning_rate=0.1, max_depth=6, reg_lambda=1.0, min_child_rows=1)
+BESTFIRST_PARAMS = dict(n_rounds=100, learning_rate=0.1, max_depth=None, max_leaves=31, reg_lambda=0.0, min_child_rows=20)
+
+
+def positioned_panel(wf: "WalkForward") -> DataFrame:
+    """The complete panel with each month's position and the target as ``y``."""
+    pos = wf.spark.createDataFrame([(p, i) for i, p in enumerate(wf.periods)], "date date, pos int")
+    return wf.panel.join(F.broadcast(pos), ["date"]).withColumnRenamed("ret", "y")
+
+
+def fold_bounds(wf: "WalkForward") -> tuple[dict, dict]:
+    """Training ``[0, t0)`` and test ``[t0, t1)`` position ranges of every fold."""
+    index = {p: i for i, p in enumerate(wf.periods)}
+    train = {f.fold: (0, index[f.test_start]) for f in wf.folds}
+    test = {f.fold: (index[f.test_start], index[f.test_end] + 1) for f in wf.folds}
+    return train, test
+
+
+def _boosted_walk_forward(spark: SparkSession, data_dir: str, params: dict) -> DataFrame:
+    wf = WalkForward(spark, data_dir)
+    train, test = fold_bounds(wf)
+    booster = FoldBooster(positioned_panel(wf), OPTION_FEATURES, train, BoostParams(**params))
+    _, state = booster.fit()
+    return fold_predictions(state, booster.fold_ids, test)
+
+
+def gradient_boosting_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward gradient boosting: 100 rounds of depth-3 trees at rate 0.1 from the training mean."""
+    return _boosted_walk_forward(spark, data_dir, GBM_PARAMS)
+
+
+def regularized_boosting_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward boosting with depth-6 trees and an L2 leaf penalty of 1 on binned features."""
+    return _boosted_walk_forward(spark, data_dir, DEPTHWISE_L2_PARAMS)
+
+
+def leafwise_boosting_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward best-first boosting: up to 31 leaves of at least 20 rows per tree, on binned features."""
+    return _boosted_walk_forward(spark, data_dir, BESTFIRST_PARAMS)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 
@@ -65,3 +68,8 @@ def is_local_path(path: str) -> bool:
 
 def local_dir_exists(path: str) -> bool:
     return is_local_path(path) and os.path.isdir(path.replace("file://", "").replace("file:", ""))
+
+
+def ship_to_workers(module_name: str) -> None:
+    """Pickles the functions of ``module_name`` by value, so Python workers run them without the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
