@@ -109,4 +109,10 @@ def compare_with_sql(
                         problems.append(f"key {k} column {c}: {getattr(rg, c)!r} vs {getattr(rw, c)!r}")
         if n_bad > max_report:
             problems.append(f"... {n_bad} differing values in all")
+    else:
+        order = lambda df: sorted(df.itertuples(index=False), key=lambda r: tuple(str(_norm(v)) for v in r))
+        for rg, rw in zip(order(got), order(want)):
+            for c, a, b in zip(got.columns, rg, rw):
+                if not _close(a, b, rel, abs_tol):
+                    problems.append(f"column {c}: {a!r} vs {b!r}")
     return problems
