@@ -112,12 +112,16 @@ def predict_values(x: np.ndarray, tree: Tree) -> np.ndarray:
 class FoldBooster:
     """Trains one boosted model per fold on ``panel`` rows.
 
-    ``panel`` has the key columns ``option_id`` and ``date``, ``pos`` (the
+    ``panel`` has the row key columns (``option_id`` and ``date`` by default), ``pos`` (the
     period's position), the feature columns and ``y``. Fold ``f`` trains on
     rows with ``start <= pos < end`` for ``folds[f] = (start, end)``.
     """
 
-    def __init__(self, panel: DataFrame, features: Sequence[str], folds: dict[int, tuple[int, int]], params: BoostParams):
+    def __init__(
+        self, panel: DataFrame, features: Sequence[str], folds: dict[int, tuple[int, int]], params: BoostParams,
+        keys: Sequence[str] = ("option_id", "date"),
+    ):
+        self.keys = list(keys)
         self.panel = panel
         self.features = list(features)
         self.folds = folds  # fold -> (first training position, first position after training)
@@ -144,7 +148,7 @@ class FoldBooster:
 
     # -- distributed steps -------------------------------------------------------
     def _initial_state(self, edges) -> DataFrame:
-        folds, feats, base = self.fold_ids, self.features, self.base
+        folds, feats, base, keys = self.fold_ids, self.features, self.base, self.keys
         k = len(feats)
 
         def init(batches):
@@ -155,16 +159,18 @@ class FoldBooster:
                     for j in range(k):
                         codes[:, fi, j] = np.searchsorted(edges[f][j], x[:, j], side="left")
                 pred = np.tile(np.array([base[f] for f in folds]), (len(pdf), 1))
-                yield pd.DataFrame({
-                    "option_id": pdf["option_id"], "date": pdf["date"], "pos": pdf["pos"], "y": pdf["y"],
-                    "codes": [c.tobytes() for c in codes], "pred": [p.tobytes() for p in pred],
-                })
-
-        schema = "option_id long, date date, pos int, y double, codes binary, pred binary"
+                out = pdf[keys].copy()
+                out["pos"], out["y"] = pdf["pos"], pdf["y"]
+                out["codes"] = [c.tobytes() for c in codes]
+                out["pred"] = [p.tobytes() for p in pred]
+                yield out
+
+        key_schema = ", ".join(f"{c} {self.panel.schema[c].dataType.simpleString()}" for c in keys)
+        schema = f"{key_schema}, pos int, y double, codes binary, pred binary"
         # Partitions sized by rows: every growth step is one job over this state,
         # so tiny partitions would cost more in task overhead than they save.
         parts = max(1, -(-self.n_rows // self.p.rows_per_partition))
-        rows = self.panel.select("option_id", "date", "pos", "y", *feats).repartition(parts)
+        rows = self.panel.select(*keys, "pos", "y", *feats).repartition(parts)
         return rows.mapInPandas(init, schema)
 
     def _histograms(self, state: DataFrame, partial: dict, wanted: dict) -> dict:
@@ -377,9 +383,11 @@ class FoldBooster:
         return models, state
 
 
-def fold_predictions(state: DataFrame, fold_ids: Sequence[int], test_blocks: dict[int, tuple[int, int]]) -> DataFrame:
-    """``(fold, option_id, date, prediction, actual)`` for rows inside each fold's test block ``[start, end)``."""
-    folds = list(fold_ids)
+def fold_predictions(
+    state: DataFrame, fold_ids: Sequence[int], test_blocks: dict[int, tuple[int, int]], keys: Sequence[str] = ("option_id", "date")
+) -> DataFrame:
+    """``(fold, keys, prediction, actual)`` for rows inside each fold's test block ``[start, end)``."""
+    folds, keys = list(fold_ids), list(keys)
 
     def pick(batches):
         for pdf in batches:
@@ -390,11 +398,12 @@ def fold_predictions(state: DataFrame, fold_ids: Sequence[int], test_blocks: dic
                 a, b = test_blocks[f]
                 m = (pos >= a) & (pos < b)
                 if m.any():
-                    out.append(pd.DataFrame({
-                        "fold": f, "option_id": pdf["option_id"][m].to_numpy(), "date": pdf["date"][m].to_numpy(),
-                        "prediction": pred[m, fi], "actual": pdf["y"][m].to_numpy(),
-                    }))
+                    part = pdf.loc[m, keys].copy()
+                    part.insert(0, "fold", f)
+                    part["prediction"], part["actual"] = pred[m, fi], pdf["y"][m].to_numpy()
+                    out.append(part)
             if out:
                 yield pd.concat(out)
 
-    return state.mapInPandas(pick, "fold int, option_id long, date date, prediction double, actual double")
+    key_schema = ", ".join(f"{c} {state.schema[c].dataType.simpleString()}" for c in keys)
+    return state.mapInPandas(pick, f"fold int, {key_schema}, prediction double, actual double")

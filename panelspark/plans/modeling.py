@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from panelspark.models import folds as fl
 from panelspark.models import linear
 from panelspark.models.boosting import BoostParams, FoldBooster, fold_predictions
+from panelspark.models.forest import forest_walk_forward
+from panelspark.models.network import FoldNetwork, NetworkParams, network_predictions
 from panelspark.operators.quantiles import sorted_group_edges
 from panelspark.plans.common import OPTION_FEATURES, complete_option_panel, option_panel, table
 
@@ -250,3 +252,48 @@ def regularized_boosting_walk_forward(spark: SparkSession, data_dir: str) -> Dat
 def leafwise_boosting_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward best-first boosting: up to 31 leaves of at least 20 rows per tree, on binned features."""
     return _boosted_walk_forward(spark, data_dir, BESTFIRST_PARAMS)
+
+
+N_TREES = 100
+NETWORK_HIDDEN = (64, 32)
+NETWORK_MAX_EPOCHS = 500
+
+
+def random_forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward random forest: 100 bootstrap trees, all features at each split, grown to full depth."""
+    wf = WalkForward(spark, data_dir)
+    train, test = fold_bounds(wf)
+    return forest_walk_forward(positioned_panel(wf), OPTION_FEATURES, train, test, N_TREES)
+
+
+def neural_net_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward feed-forward network (64 and 32 ReLU units, Adam, at most 500 epochs) on standardised features."""
+    wf = WalkForward(spark, data_dir)
+    train, test = fold_bounds(wf)
+    moments = wf.moments()
+    scaling, n_rows = {}, 0
+    for f in wf.folds:
+        m = linear.combine([v for p, v in moments.items() if f.train_start <= p <= f.train_end])
+        k = len(OPTION_FEATURES)
+        scaling[f.fold] = (m.mean[:k].copy(), np.sqrt(np.clip(np.diag(m.comoment)[:k] / m.n, 0.0, None)))
+        n_rows = max(n_rows, int(m.n))
+    params = NetworkParams(hidden=NETWORK_HIDDEN, max_epochs=NETWORK_MAX_EPOCHS)
+    weights = FoldNetwork(positioned_panel(wf), OPTION_FEATURES, train, scaling, params, n_rows).fit()
+    test_rows = fl.with_test_fold(positioned_panel(wf), spark, wf.folds, wf.periods)
+    return network_predictions(test_rows, OPTION_FEATURES, weights, scaling)
+
+
+def ensemble_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward equal-weight mean of lasso, random forest, depth-wise L2 boosting and best-first boosting."""
+    members = [
+        lasso_walk_forward(spark, data_dir),
+        random_forest_walk_forward(spark, data_dir),
+        regularized_boosting_walk_forward(spark, data_dir),
+        leafwise_boosting_walk_forward(spark, data_dir),
+    ]
+    keys = ["fold", "option_id", "date"]
+    both = members[0].select(*keys, "actual", F.col("prediction").alias("_p0"))
+    for i, m in enumerate(members[1:], start=1):
+        both = both.join(m.select(*keys, F.col("prediction").alias(f"_p{i}")), keys, "inner")
+    mean = sum(F.col(f"_p{i}") for i in range(len(members))) / F.lit(float(len(members)))
+    return both.select(*keys, mean.alias("prediction"), "actual")

@@ -12,11 +12,14 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelspark") -> SparkSession:
-    """A session for local runs and tests. Clusters bring their own session."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelspark", memory: str = "12g"
+) -> SparkSession:
+    """A session for local runs and tests (driver and executors share one JVM). Clusters bring their own session."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
