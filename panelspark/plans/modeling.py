@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.models import folds as fl
 from panelspark.models import linear
 from panelspark.models.boosting import BoostParams, FoldBooster, fold_predictions
+from panelspark.models.concurrent import run_concurrently
 from panelspark.models.forest import forest_walk_forward
 from panelspark.models.network import FoldNetwork, NetworkParams, network_predictions
 from panelspark.operators.quantiles import sorted_group_edges
@@ -285,12 +286,12 @@ def neural_net_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward equal-weight mean of lasso, random forest, depth-wise L2 boosting and best-first boosting."""
-    members = [
-        lasso_walk_forward(spark, data_dir),
-        random_forest_walk_forward(spark, data_dir),
-        regularized_boosting_walk_forward(spark, data_dir),
-        leafwise_boosting_walk_forward(spark, data_dir),
-    ]
+    members = list(run_concurrently({
+        "lasso": lambda: lasso_walk_forward(spark, data_dir),
+        "randomforest": lambda: random_forest_walk_forward(spark, data_dir),
+        "xgboost": lambda: regularized_boosting_walk_forward(spark, data_dir),
+        "lightgbm": lambda: leafwise_boosting_walk_forward(spark, data_dir),
+    }).values())
     keys = ["fold", "option_id", "date"]
     both = members[0].select(*keys, "actual", F.col("prediction").alias("_p0"))
     for i, m in enumerate(members[1:], start=1):

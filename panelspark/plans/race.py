@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.models import folds as fl
 from panelspark.models import linear
 from panelspark.models.boosting import BoostParams, FoldBooster, fold_predictions
+from panelspark.models.concurrent import run_concurrently
 from panelspark.models.forest import forest_walk_forward
 from panelspark.operators import portfolio
 from panelspark.operators.quantiles import bucket_of, group_edges, quantile_probs
@@ -66,7 +67,7 @@ def option_horse_race(spark: SparkSession, data_dir: str) -> DataFrame:
     summary has the mean monthly spread, its annualised value, Sharpe ratio
     and t-statistic.
     """
-    preds = stack_predictions({name: job(spark, data_dir) for name, job in OPTION_MODELS.items()})
+    preds = stack_predictions(run_concurrently({name: (lambda job=job: job(spark, data_dir)) for name, job in OPTION_MODELS.items()}))
     preds = write_parquet(preds, output_path(spark, "option_race_predictions"))
     spreads = write_parquet(decile_spreads(preds), output_path(spark, "option_race_long_short"))
     stats = portfolio.spread_statistics(spreads, ["model"], "ls_return", 12)
@@ -111,10 +112,12 @@ def daily_horse_race(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, fit in linear_fits.items():
         p = linear.predict_folds(test_rows, linear.fit_folds(moments, folds, fit), DAILY_FEATURES)
         preds[name] = p.select("fold", "ticker", "date", "prediction", F.col("y").alias("actual"))
-    preds["randomforest"] = forest_walk_forward(panel, DAILY_FEATURES, train, test, modeling.N_TREES, keys=["ticker", "date"])
-    preds["gbm"] = _daily_boosted(panel, train, test, modeling.GBM_PARAMS)
-    preds["xgboost"] = _daily_boosted(panel, train, test, modeling.DEPTHWISE_L2_PARAMS)
-    preds["lightgbm"] = _daily_boosted(panel, train, test, modeling.BESTFIRST_PARAMS)
+    preds.update(run_concurrently({
+        "randomforest": lambda: forest_walk_forward(panel, DAILY_FEATURES, train, test, modeling.N_TREES, keys=["ticker", "date"]),
+        "gbm": lambda: _daily_boosted(panel, train, test, modeling.GBM_PARAMS),
+        "xgboost": lambda: _daily_boosted(panel, train, test, modeling.DEPTHWISE_L2_PARAMS),
+        "lightgbm": lambda: _daily_boosted(panel, train, test, modeling.BESTFIRST_PARAMS),
+    }))
 
     stacked = write_parquet(stack_predictions(preds), output_path(spark, "daily_race_predictions"))
     edges = group_edges(stacked, ["model", "date"], "prediction", quantile_probs(DECILES), "_e")
