@@ -17,7 +17,7 @@ from panelspark.operators.regression import hac_ols, ols_by_group, significance_
 from panelspark.operators.timeseries import wealth_path
 from panelspark.plans.common import factors_monthly, fund_months, table
 from panelspark.plans.equity import stock_quarterly
-from panelspark.session import output_path
+from panelspark.session import checkpoint_root, output_path
 from panelspark.sources.sinks import write_parquet
 
 # Four factors of the fund alpha regressions.
@@ -141,6 +141,17 @@ def up_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_up_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UP panel checkpointed once to the shared checkpoint folder.
+
+    The quintile sorts read the panel four times (edges, sorted rows, next
+    quarter, next return); reading a stored fund-quarter table avoids
+    recomputing the holdings join for each of them and cuts the lineage.
+    """
+    checkpoint_root(spark)
+    return up_panel(spark, data_dir).checkpoint(eager=True)
+
+
 def unobserved_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fund UP panel, written to the output folder and read back."""
     return write_parquet(up_panel(spark, data_dir), output_path(spark, "up_panel"))
@@ -194,7 +205,7 @@ def up_long_short_frame(up: DataFrame, min_funds: int = MIN_FUNDS) -> DataFrame:
 
 def up_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly top-minus-bottom UP quintile return, formed on UP and held one quarter."""
-    return up_long_short_frame(up_panel(spark, data_dir))
+    return up_long_short_frame(stored_up_panel(spark, data_dir))
 
 
 UP_SORT_SQL = """
@@ -231,7 +242,7 @@ def up_quintile_series(up: DataFrame) -> DataFrame:
 
 def up_quintile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean next-quarter return of each UP quintile, annualised, with Sharpe ratio and a monotonicity flag."""
-    series = up_quintile_series(up_panel(spark, data_dir))
+    series = up_quintile_series(stored_up_panel(spark, data_dir))
     prof = series.groupBy("quintile").agg(
         F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("std_return"), F.count("*").cast("int").alias("n_quarters")
     )
@@ -289,7 +300,7 @@ def up_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def up_quintile_alphas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-factor alpha and Newey-West t-statistic of each UP quintile's return series."""
-    series = up_quintile_series(up_panel(spark, data_dir))
+    series = up_quintile_series(stored_up_panel(spark, data_dir))
     d = series.join(factors_quarterly_frame(spark, data_dir), ["quarter"], "inner")
     res = hac_ols(d, ["quintile"], "quarter", "ret", FOUR_FACTORS, max_lags=HAC_LAGS, min_obs=MIN_REGRESSION_ROWS)
     return res.where(F.col("term") == "intercept").select("quintile", F.col("coef").alias("alpha"), "t_stat", "n")
