@@ -52,6 +52,10 @@ class BoostParams:
     n_bins: int = 64
     checkpoint_every: int = 10
     rows_per_partition: int = 250_000
+    # Up to this many state partitions, partial histograms go straight to the driver (one stage, no shuffle);
+    # beyond it they are summed by a shuffle aggregation first, so the driver never receives more than
+    # this many partial copies of the model-sized histograms.
+    direct_collect_partitions: int = 32
 
 
 @dataclass
@@ -170,6 +174,7 @@ class FoldBooster:
         # Partitions sized by rows: every growth step is one job over this state,
         # so tiny partitions would cost more in task overhead than they save.
         parts = max(1, -(-self.n_rows // self.p.rows_per_partition))
+        self.n_parts = parts
         rows = self.panel.select(*keys, "pos", "y", *feats).repartition(parts)
         return rows.mapInPandas(init, schema)
 
@@ -215,12 +220,11 @@ class FoldBooster:
                     yield pd.concat(out)
 
         schema = "fold long, node long, feature long, bin long, g double, n long"
-        pdf = (
-            state.mapInPandas(hist, schema)
-            .groupBy("fold", "node", "feature", "bin")
-            .agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-            .toPandas()
-        )
+        partials = state.mapInPandas(hist, schema)
+        if self.n_parts > self.p.direct_collect_partitions:
+            partials = partials.groupBy("fold", "node", "feature", "bin").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+        # Partial sums of one cell from several partitions are added by np.add.at below.
+        pdf = partials.toPandas()
         k1 = len(self.features)
         res: dict = {}
         for (f, node), grp in pdf.groupby(["fold", "node"], sort=False):
