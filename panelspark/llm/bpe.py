@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Remembered pieces, and pairs, per Python worker; a full memory is emptied, which costs time and changes nothing else.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 PIECES_AT_ONCE = 200_000
 
 
@@ -196,7 +196,7 @@ def decode(ids: Column, shared: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = worker_encoder(shared).tokens
+        tokens = {rank: token for token, rank in shared.value["ranks"].items()}
         for batch in batches:
             values = (value.as_py() for value in batch)
             yield pa.array(
