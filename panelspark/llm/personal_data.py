@@ -1,8 +1,8 @@
 """Finds and masks personal data: e-mail and IP addresses, card numbers and phone numbers.
 
 Fixed patterns find what is written in a standard form. A linear-chain
-conditional random field adds what they miss, such as card numbers with a typing
-error or phone numbers without a country code. It sees only the shapes of words
+conditional random field adds what they miss, such as card numbers with dots
+between their groups or phone numbers without a country code. It sees only the shapes of words
 (digits, letters and signs, not the words themselves), is trained on a small
 table of marked sentences and decoded by the Viterbi algorithm for all word runs
 of a batch at once. A word without a digit or an at sign is never personal data
@@ -36,8 +36,10 @@ MARKED_SENTENCES = (
     "Call {phone:555-010-4477} after six", "my number is {phone:(555) 010-2231} and I am home", "phone {phone:020 7946 0958} ext 12",
     "Tel. {phone:555.010.9921} or room 14", "ring {phone:0151 496 0712} before 10:30", "mobile {phone:(302) 555-0148}, office closed",
     "dial {phone:1-800-555-0199} today", "reach us at {phone:+44 20 7946 0018} or write", "fax {phone:+1 555 010 8876}.",
-    "card {card:4111 1111 1111 1112} expires 09/27", "paid with {card:5500-0000-0000-0005} on Monday", "visa {card:4012888888881882} was declined",
-    "number {card:3782 822463 10006} on the slip", "charge {card:4222222222222221} for 35.50", "the card {card:5105 1051 0510 5101} is mine",
+    "card {card:4111.1111.1111.1111} expires 09/27", "paid with {card:5500/0000/0000/0004} on Monday", "visa {card:4012.8888.8888.1881} was declined",
+    "number {card:3782.822463.10005} on the slip", "charge {card:4222_2222_2222_2220} for 35.50", "the card {card:5105/1051/0510/5100} is mine",
+    "tracking 4111111111111112 from 2 boxes", "number 9807915762804490 in the log", "rows 7536784127813050 4845168114407329 of it",
+    "serial 1234 5678 9012 3456, made in 2020", "batch 0445617099674829.", "code 5500-0000-0000-0005 is void",
     "write to {email:ann.lee@mail.example.org} soon", "contact <{email:info@example.com}> for 3 tickets", "cc {email:j_b+news@example.net}, thanks",
     "mail {email:ben@localhost} about it", "ask {email:kim@example} first", "server {ip:192.0.2.17} is down", "from {ip:198.51.100.4}:8080 at 12:01",
     "ping {ip:203.0.113.250} failed 3 times", "host {ip:192.0.2.300} does not answer", "on 12 May 2019 we sold 1,200 units",

@@ -37,8 +37,8 @@ def tagger():
 def test_tagger_finds_unseen_forms_and_leaves_numbers_alone(tagger):
     found = lambda text: [(kind, text[a:b]) for kind, a, b, _ in pii.find_spans([text], tagger)[0]]
     assert found("please call 555-010-7788 tonight") == [("phone", "555-010-7788")]
-    assert found("the card 4539 1488 0343 6468, not mine") == [("card", "4539 1488 0343 6468")]
-    for clean in ("in 1987 and 2003 there were 14 of them", "version 3.2.0 of 12 June 2020", "a price of $12.50 or 11 euros", "no digits here"):
+    assert found("the card 4539.1488.0343.6467, not mine") == [("card", "4539.1488.0343.6467")]
+    for clean in ("in 1987 and 2003 there were 14 of them", "version 3.2.0 of 12 June 2020", "a price of $12.50 or 11 euros", "parcel 2362971821055609 came", "no digits here"):
         assert found(clean) == []
 
 
