@@ -43,6 +43,8 @@ class Moments:
     n: float
     mean: np.ndarray  # features then target
     comoment: np.ndarray  # (k+1) x (k+1), centred cross products
+    low: np.ndarray | None = None  # smallest and largest values, where known
+    high: np.ndarray | None = None
 
 
 @dataclass
@@ -58,6 +60,7 @@ def monthly_moments(df: DataFrame, features: Sequence[str], target: str, time: s
     """Per-period count, means and co-moments of ``features + [target]`` (one row per period)."""
     cols = list(features) + [target]
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
+    aggs += [f(c).alias(f"{name}_{i}") for i, c in enumerate(cols) for name, f in (("low", F.min), ("high", F.max))]
     for i in range(len(cols)):
         for j in range(i, len(cols)):
             aggs.append((F.covar_pop(cols[i], cols[j]) * F.count(F.lit(1))).alias(f"c_{i}_{j}"))
@@ -74,18 +77,29 @@ def collect_moments(moments: DataFrame, k: int, time: str = "date") -> dict:
             for j in range(i, k + 1):
                 v = r[f"c_{i}_{j}"] or 0.0
                 c[i, j] = c[j, i] = v
-        out[r[time]] = Moments(float(r["n"]), mean, c)
+        low, high = (np.array([r[f"{name}_{i}"] for i in range(k + 1)], dtype=float) for name in ("low", "high"))
+        out[r[time]] = Moments(float(r["n"]), mean, c, low, high)
     return out
 
 
 def combine(parts: Sequence[Moments]) -> Moments:
+    """Moments of all parts together.
+
+    A column whose smallest and largest values are equal gets exactly zero
+    spread: the parts' means of a constant differ by rounding, which would
+    otherwise leave a tiny spread to divide by.
+    """
     n = sum(p.n for p in parts)
     mean = sum(p.n * p.mean for p in parts) / n
     com = sum(p.comoment for p in parts)
     for p in parts:
         d = p.mean - mean
         com = com + p.n * np.outer(d, d)
-    return Moments(n, mean, com)
+    if any(p.low is None for p in parts):
+        return Moments(n, mean, com)
+    low, high = np.min([p.low for p in parts], axis=0), np.max([p.high for p in parts], axis=0)
+    varies = low != high
+    return Moments(n, np.where(varies, mean, low), com * np.outer(varies, varies), low, high)
 
 
 def _standardised(m: Moments):

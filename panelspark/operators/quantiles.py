@@ -50,12 +50,16 @@ def group_edges(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[
     )
 
 
-def bucket_of(value: str | Column, edges: str | Column) -> Column:
-    """``1 + number of distinct edges strictly below the value``; null for a null value."""
+def bucket_of(value: str | Column, edges: str | Column, merge_equal: bool = True) -> Column:
+    """``1 + number of edges strictly below the value``; null for a null value.
+
+    Equal edges count once, so that they merge buckets, unless ``merge_equal``
+    is off: then a value above them keeps its place among all quantiles.
+    """
     v = _normalised(value)
     e = F.col(edges) if isinstance(edges, str) else edges
     return F.when(v.isNull() | e.isNull(), F.lit(None).cast("int")).otherwise(
-        (F.lit(1) + F.size(F.filter(F.array_distinct(e), lambda x: x < v))).cast("int")
+        (F.lit(1) + F.size(F.filter(F.array_distinct(e) if merge_equal else e, lambda x: x < v))).cast("int")
     )
 
 
@@ -73,18 +77,21 @@ def period_buckets(
     name: str = "bucket",
     null_if_constant: bool = False,
     skip_repeated_edges: bool = False,
+    closed_lowest: bool = False,
 ) -> DataFrame:
     """Adds a ``q``-quantile bucket of ``value`` computed within each ``time`` period.
 
     Rows with a null value get a null bucket. ``null_if_constant`` gives null
     buckets to periods whose values are all equal; ``skip_repeated_edges``
-    drops periods in which two edges coincide.
+    drops periods in which two edges coincide. ``closed_lowest`` lets the lowest
+    bucket reach from the smallest value to the next distinct edge.
     """
     edges = group_edges(df, [time], value, quantile_probs(q), "_e")
     if skip_repeated_edges:
         edges = edges.where(~edges_repeat("_e"))
     joined = df.join(edges, [time], "inner" if skip_repeated_edges else "left")
-    b = bucket_of(value, "_e")
+    # An edge at the smallest value bounds no bucket of its own: the lowest one includes both its ends.
+    b = bucket_of(value, F.filter("_e", lambda x: x > F.col("_e_min")) if closed_lowest else "_e")
     if null_if_constant:
         b = F.when(F.col("_e_min") == F.col("_e_max"), F.lit(None).cast("int")).otherwise(b)
     return joined.withColumn(name, b).drop("_e", "_e_min", "_e_max", "_e_n")

@@ -342,10 +342,9 @@ def nyse_size_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size deciles with breakpoints from exchange-1 stocks only, applied to every stock."""
     sm = security_months(spark, data_dir).select("permno", "date", "me")
     m = match_interval(sm, _names(spark, data_dir), "permno", "date", "namedt", "nameendt", ["permno", "date"], ["exchcd"])
-    m = m.persist()
     edges = quantiles.group_edges(m.where(F.col("exchcd") == 1), ["date"], "me", quantiles.quantile_probs(10), "_e")
     out = m.join(edges.select("date", "_e"), ["date"], "left")
-    return out.select("permno", "date", "me", quantiles.bucket_of("me", "_e").alias("decile"))
+    return out.select("permno", "date", "me", quantiles.bucket_of("me", "_e", merge_equal=False).alias("decile"))
 
 
 NYSE_SIZE_BREAKPOINTS_SQL = f"""
@@ -357,7 +356,7 @@ e AS (
 )
 SELECT x.permno, x.date, x.me,
        CASE WHEN x.me IS NULL OR e.edges IS NULL THEN NULL
-            ELSE CAST(1 + len(list_filter(list_distinct(e.edges), lambda v: v < x.me + 0.0)) AS INTEGER) END AS decile
+            ELSE CAST(1 + len(list_filter(e.edges, lambda v: v < x.me + 0.0)) AS INTEGER) END AS decile
 FROM x LEFT JOIN e USING (date)"""
 
 

@@ -57,18 +57,18 @@ def _date_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile of implied volatility within each month for every option-month (null iv or a constant month gives null)."""
     op = option_panel(spark, data_dir).select("option_id", "date", SIGNAL)
-    return period_buckets(op, "date", SIGNAL, DECILES, null_if_constant=True).select("option_id", "date", SIGNAL, "bucket")
+    return period_buckets(op, "date", SIGNAL, DECILES, null_if_constant=True, closed_lowest=True).select("option_id", "date", SIGNAL, "bucket")
 
 
 PERIOD_BUCKETS_SQL = f"""
 WITH {OPTION_PANEL_SQL.strip()},
 e AS (
-  SELECT date, quantile_cont(iv + 0.0, {DECILE_EDGES_SQL}) AS edges, min(iv) = max(iv) AS flat
+  SELECT date, quantile_cont(iv + 0.0, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS edges, min(iv) = max(iv) AS flat
   FROM op WHERE iv IS NOT NULL GROUP BY date
 )
 SELECT op.option_id, op.date, op.iv,
        CASE WHEN op.iv IS NULL OR e.flat THEN NULL
-            ELSE CAST(1 + len(list_filter(list_distinct(e.edges), lambda v: v < op.iv + 0.0)) AS INTEGER) END AS bucket
+            ELSE CAST(greatest(1, len(list_filter(list_distinct(e.edges), lambda v: v < op.iv + 0.0))) AS INTEGER) END AS bucket
 FROM op LEFT JOIN e USING (date)"""
 
 

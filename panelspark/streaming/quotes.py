@@ -1,17 +1,15 @@
-"""Structured Streaming upsert of the daily quote feed.
-
-The feed delivers quotes late, twice, or corrected. Every micro-batch is
-settled (latest delivery per ticker and day) and appended to the target as
-a new, uniquely named batch folder; nothing already written is rewritten or
-removed. The current table is the latest delivery per (ticker, date) over all
-appended batches, under the same rule, so:
-
-- a correction that arrives any time later wins over the stored row;
-- a batch replayed after a restart (Structured Streaming's foreachBatch is
-  at-least-once) appends identical rows, which the rule absorbs, so a restart
-  never duplicates keys or loses rows;
-- progress lives in the query's checkpoint folder, so a stopped stream
-  resumes from the first unprocessed input file.
+"""Structured Streaming upsert of the daily quote feed into a table with one row per ticker and day.
+
+The feed delivers quotes late, twice, or corrected. The table is kept by month:
+every micro-batch merges its quotes with the stored rows of the months that it
+touches, writes these months anew and then commits them, so a reader always sees
+whole months. Nothing already written is changed or removed.
+
+- A correction that arrives any time later wins over the stored row.
+- A batch replayed after a restart (``foreachBatch`` runs at least once) merges
+  rows that are there already, which changes nothing.
+- Progress lives in the query's checkpoint folder, so a stopped stream resumes
+  from the first unprocessed input file.
 """
 
 from __future__ import annotations
@@ -19,43 +17,58 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from panelspark.operators.cleaning import settle_quotes
 from panelspark.sources.tables import TABLE_SCHEMAS
 
 QUOTE_COLUMNS = [f.name for f in TABLE_SCHEMAS["quotes_daily"].fields]
+COMMIT_SCHEMA = "month date, version long, attempt string"
 
 
-def quote_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
-) -> DataFrame:
-    """Reads Parquet quote files arriving in the folder ``source`` as a stream with the feed's schema.
+def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reads Parquet quotes as a stream with the feed's schema.
 
-    ``file_pattern`` restricts the stream to matching file names.
+    ``source`` is a folder into which files arrive, or a single file.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS["quotes_daily"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{source.rstrip('/')[:-1]}[{source.rstrip('/')[-1]}]")
 
 
-def _append_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        settled = settle_quotes(batch.select(*QUOTE_COLUMNS))
-        folder = f"{target.rstrip('/')}/updates/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        settled.write.mode("errorifexists").parquet(folder)
+def _latest_months(spark: SparkSession, target: str) -> DataFrame:
+    """The attempt that holds each month's current rows: one row per month."""
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits")
+    return commits.groupBy("month").agg(F.max_by("attempt", "version").alias("attempt"))
 
-    return write
+
+def _merge_batch(target: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
+        arrived = batch.select(*QUOTE_COLUMNS).withColumn("month", F.trunc("date", "month"))
+        months = arrived.select("month").distinct()
+        stored = stored_quotes(spark, target).join(F.broadcast(months), "month", "left_semi")
+        merged = settle_quotes(stored.select(*QUOTE_COLUMNS).unionByName(arrived.select(*QUOTE_COLUMNS)))
+        merged = merged.withColumn("month", F.trunc("date", "month"))
+        merged.repartition("month").write.mode("errorifexists").partitionBy("month").parquet(f"{target}/data/attempt={attempt}")
+        version = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits").agg(F.coalesce(F.max("version"), F.lit(0)) + 1).first()[0]
+        committed = months.select("month", F.lit(version).cast("long").alias("version"), F.lit(attempt).alias("attempt"))
+        committed.coalesce(1).write.mode("append").parquet(f"{target}/commits")
+
+    return merge
 
 
 def start_quote_upsert(
     stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Starts the upsert of ``stream`` into ``target``, with progress kept in ``checkpoint``."""
-    writer = stream.writeStream.foreachBatch(_append_batch(target)).option("checkpointLocation", checkpoint)
+    spark, target = stream.sparkSession, target.rstrip("/")
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(f"{target}/commits")
+    writer = stream.writeStream.foreachBatch(_merge_batch(target)).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -63,7 +76,17 @@ def start_quote_upsert(
     return writer.start()
 
 
+def stored_quotes(spark: SparkSession, target: str) -> DataFrame:
+    """The stored rows of the current version of every month, with their ``month``."""
+    latest = _latest_months(spark, target)
+    schema = TABLE_SCHEMAS["quotes_daily"]
+    if latest.isEmpty():
+        return spark.createDataFrame([], schema).withColumn("month", F.trunc("date", "month"))
+    stored = StructType([*schema.fields, StructField("attempt", StringType()), StructField("month", DateType())])
+    rows = spark.read.schema(stored).parquet(f"{target}/data")
+    return rows.join(F.broadcast(latest), ["attempt", "month"]).drop("attempt")
+
+
 def current_quotes(spark: SparkSession, target: str) -> DataFrame:
-    """The target table as of the last committed batch: one current row per (ticker, date)."""
-    updates = spark.read.schema(TABLE_SCHEMAS["quotes_daily"]).parquet(f"{target.rstrip('/')}/updates")
-    return settle_quotes(updates.select(*QUOTE_COLUMNS))
+    """The target table as of the last committed batch: one row per (ticker, date)."""
+    return stored_quotes(spark, target.rstrip("/")).select(*QUOTE_COLUMNS)

@@ -108,3 +108,14 @@ def test_moment_combination_equals_pooled_moments():
     got = linear.combine(parts)
     np.testing.assert_allclose(got.mean, allx.mean(axis=0), rtol=1e-12)
     np.testing.assert_allclose(got.comoment, (allx - allx.mean(axis=0)).T @ (allx - allx.mean(axis=0)), rtol=1e-10)
+
+
+def test_constant_feature_gets_no_weight(spark):
+    rng = np.random.default_rng(0)
+    rows = [(month, 0.1, float(x), float(2 * x)) for month, size in enumerate([7, 31, 12]) for x in rng.normal(size=size)]
+    df = spark.createDataFrame(rows, "date int, flat double, x double, y double")
+    m = linear.combine(list(linear.collect_moments(linear.monthly_moments(df, ["flat", "x"], "y"), 2).values()))
+    assert m.comoment[0, 0] == 0.0 and m.mean[0] == 0.1
+    for fit in (lambda: linear.partial_least_squares(m, 2), lambda: linear.principal_component_regression(m, 2), lambda: linear.elastic_net(m, 0.0)):
+        coef = fit().coef
+        assert coef[0] == 0.0 and abs(coef[1] - 2) < 1e-6

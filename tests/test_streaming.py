@@ -36,3 +36,13 @@ def test_stream_restart_gives_settled_table(spark, sf001):
     assert partial <= want.count()
     assert got.count() == got.select("ticker", "date").distinct().count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_single_file_and_folder_give_the_same_table(spark, sf001, tmp_path):
+    whole = os.path.join(sf001, "quotes_daily.parquet")
+    read_table(spark, sf001, "quotes_daily").repartition(3).write.parquet(f"{tmp_path}/quotes_daily.parquet")
+    want = settle_quotes(read_table(spark, sf001, "quotes_daily"))
+    for name, source in (("file", whole), ("folder", f"{tmp_path}/quotes_daily.parquet")):
+        start_quote_upsert(quote_stream(spark, source), f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress").awaitTermination()
+        got = current_quotes(spark, f"{tmp_path}/{name}")
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0

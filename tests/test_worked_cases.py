@@ -165,3 +165,17 @@ def test_asof_join_strict_and_inclusive(spark):
     assert inc == {(1, D(2020, 3, 31)): "b", (1, D(2020, 6, 30)): "b", (2, D(2020, 6, 30)): None}
     strict = {(r.k, r.t): r.tag for r in asof_latest(left, right, "k", "t", "e", ["tag"], strict=True).collect()}
     assert strict[(1, D(2020, 3, 31))] is None and strict[(1, D(2020, 6, 30))] in ("a", "b")
+
+
+def test_equal_edges_count_each_or_once(spark):
+    # One stock sets all breakpoints of the month, so all nine edges are equal.
+    df = spark.createDataFrame([(5.0,), (6.0,), (4.0,)], "me double").withColumn("e", F.array(*[F.lit(5.0)] * 9))
+    each = df.select("me", quantiles.bucket_of("me", "e", merge_equal=False).alias("b"), quantiles.bucket_of("me", "e").alias("m")).collect()
+    assert {r.me: (r.b, r.m) for r in each} == {5.0: (1, 1), 6.0: (10, 2), 4.0: (1, 1)}
+
+
+def test_lowest_bucket_includes_both_ends(spark):
+    rows = [(1, float(v)) for v in [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8]]
+    got = quantiles.period_buckets(spark.createDataFrame(rows, "t int, v double"), "t", "v", closed_lowest=True).collect()
+    # Ten percent steps fall on 1 (four times), 2, 3, ... 8; equal ones count once.
+    assert {r.v: r.bucket for r in got} == {1.0: 1, 2.0: 1, 3.0: 2, 4.0: 3, 5.0: 4, 6.0: 5, 7.0: 6, 8.0: 7}
