@@ -272,5 +272,7 @@ def personal_data_table(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")).select("doc_id", "personal_data")
     by_pattern = F.filter("personal_data", lambda s: s.by_pattern)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(by_pattern, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(by_pattern, lambda s: s.kind)
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in KINDS]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(KINDS, counts, strict=True)]
     return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed("personal_data").alias("spans"))

@@ -1,5 +1,6 @@
 """Patterns against their plain definitions, the tagger on sentences it has not seen, and masking. All personal data here is made up."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -64,3 +65,14 @@ def test_documents_are_masked(spark, tagger):
     spans = {r.doc_id: r.personal_data for r in pii.find_personal_data(rows, tagger).collect()}
     assert spans[0] == spans[1] == [] and [tuple(s) for s in spans[4]] == [("ip", 2, 10, True)]
     assert pii.find_personal_data(rows.limit(0), tagger).count() == 0
+
+
+def test_table_lists_counts_and_spans(spark, tmp_path):
+    rows = [(1, "a@b.co, 1.2.3.4 and c@d.org or call 555-010-7788 tonight"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = pii.personal_data_table(spark, str(tmp_path)).orderBy("doc_id").collect()
+    base = "email:0:6,email:20:27,ip:8:15"
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (2, 1, 0, 0)
+    assert first.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+    assert first.spans == base + ",phone:36:48"
+    assert second.spans == "" and second.base_sha256 == hashlib.sha256(b"").hexdigest()
