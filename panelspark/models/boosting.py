@@ -20,9 +20,11 @@ Two growth policies:
   order is then replayed exactly from the known gains.
 
 Leaf weights are ``sum(residual) / (rows + lambda)`` times the learning rate;
-the model starts from the training mean. Row predictions for every fold live
-in a persisted DataFrame updated once per round and checkpointed every few
-rounds to keep the plan short.
+the model starts from the training mean. Binned rows and their predictions for
+every fold are kept as NumPy blocks in a cached RDD, updated once per round and
+checkpointed every few rounds. Training is a chain of hundreds of short jobs
+over the same blocks: planning a query for each would take longer than the
+sums themselves, which is why these steps use RDD operations.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +55,6 @@ class BoostParams:
     n_bins: int = 64
     checkpoint_every: int = 10
     rows_per_partition: int = 250_000
-    # Up to this many state partitions, partial histograms go straight to the driver (one stage, no shuffle);
-    # beyond it they are summed by a shuffle aggregation first, so the driver never receives more than
-    # this many partial copies of the model-sized histograms.
-    direct_collect_partitions: int = 32
 
 
 @dataclass
@@ -151,105 +150,77 @@ class FoldBooster:
         return edges
 
     # -- distributed steps -------------------------------------------------------
-    def _initial_state(self, edges) -> DataFrame:
-        folds, feats, base, keys = self.fold_ids, self.features, self.base, self.keys
-        k = len(feats)
+    def _initial_blocks(self, edges) -> RDD:
+        """Blocks ``(pos, y, codes, predictions)`` with a bin code per (row, fold, feature) and a prediction per (row, fold)."""
+        folds, feats, base = self.fold_ids, self.features, self.base
+        # Partitions sized by rows: every growth step is one job over these blocks,
+        # so tiny partitions would cost more in task overhead than they save.
+        parts = max(1, -(-self.n_rows // self.p.rows_per_partition))
+        rows = self.panel.select("pos", "y", *feats).repartition(parts)
 
-        def init(batches):
+        def pack(batches):
             for pdf in batches:
-                x = pdf[feats].to_numpy(dtype=float)
-                codes = np.empty((len(pdf), len(folds), k), dtype=np.uint8)
-                for fi, f in enumerate(folds):
-                    for j in range(k):
-                        codes[:, fi, j] = np.searchsorted(edges[f][j], x[:, j], side="left")
-                pred = np.tile(np.array([base[f] for f in folds]), (len(pdf), 1))
-                out = pdf[keys].copy()
-                out["pos"], out["y"] = pdf["pos"], pdf["y"]
-                out["codes"] = [c.tobytes() for c in codes]
-                out["pred"] = [p.tobytes() for p in pred]
-                yield out
+                columns = pdf[["pos", "y", *feats]].to_numpy(dtype=float)
+                yield pd.DataFrame({"block": [columns.tobytes()]})
 
-        key_schema = ", ".join(f"{c} {self.panel.schema[c].dataType.simpleString()}" for c in keys)
-        schema = f"{key_schema}, pos int, y double, codes binary, pred binary"
-        # Partitions sized by rows: every growth step is one job over this state,
-        # so tiny partitions would cost more in task overhead than they save.
-        parts = max(1, -(-self.n_rows // self.p.rows_per_partition))
-        self.n_parts = parts
-        rows = self.panel.select(*keys, "pos", "y", *feats).repartition(parts)
-        return rows.mapInPandas(init, schema)
+        def encode(row):
+            columns = np.frombuffer(row.block).reshape(-1, 2 + len(feats))
+            codes = np.empty((len(columns), len(folds), len(feats)), dtype=np.uint8)
+            for fi, f in enumerate(folds):
+                for j in range(len(feats)):
+                    codes[:, fi, j] = np.searchsorted(edges[f][j], columns[:, 2 + j], side="left")
+            return columns[:, 0].astype(int), columns[:, 1].copy(), codes, np.tile([base[f] for f in folds], (len(columns), 1))
 
-    def _histograms(self, state: DataFrame, partial: dict, wanted: dict) -> dict:
-        """Sums of residual and rows per (fold, node, feature, bin) for the ``wanted`` nodes of each fold."""
-        folds, k, nb = self.fold_ids, len(self.features), self.p.n_bins + 1
-        bounds = self.folds
-        trees = {f: partial[f].arrays()[:4] for f in folds}
+        return rows.mapInPandas(pack, "block binary").rdd.map(encode)
 
-        def hist(batches):
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                codes = np.frombuffer(b"".join(pdf["codes"]), dtype=np.uint8).reshape(len(pdf), len(folds), k)
-                pred = np.frombuffer(b"".join(pdf["pred"]), dtype=np.float64).reshape(len(pdf), len(folds))
-                pos = pdf["pos"].to_numpy()
-                y = pdf["y"].to_numpy(dtype=float)
-                out = []
+    def _histograms(self, blocks: RDD, partial: dict, wanted: dict) -> dict:
+        """Sums of residual and rows per (feature, bin) for the ``wanted`` nodes of each fold, added up over all partitions."""
+        folds, k, nb, bounds = self.fold_ids, len(self.features), self.p.n_bins + 1, self.folds
+        trees = {f: partial[f].arrays()[:4] for f in folds if wanted[f]}
+
+        def hist(part):
+            sums = {f: np.zeros((2, len(wanted[f]) * k * nb)) for f in trees}
+            for pos, y, codes, pred in part:
                 for fi, f in enumerate(folds):
-                    nodes = wanted.get(f)
-                    if not nodes:
+                    if f not in trees:
                         continue
-                    a, b = bounds[f]
-                    rows = np.nonzero((pos >= a) & (pos < b))[0]
-                    if len(rows) == 0:
-                        continue
-                    c = codes[rows, fi, :]
-                    node = route(c, *trees[f])
-                    keep = np.isin(node, nodes)
-                    if not keep.any():
-                        continue
-                    c, node, resid = c[keep], node[keep], (y[rows] - pred[rows, fi])[keep]
-                    nmax = int(node.max()) + 1
-                    key = (node[:, None] * k + np.arange(k)[None, :]) * nb + c.astype(np.int64)
-                    size = nmax * k * nb
-                    gs = np.bincount(key.ravel(), weights=np.repeat(resid, k), minlength=size)
-                    ns = np.bincount(key.ravel(), minlength=size)
-                    nz = np.nonzero(ns)[0]
-                    nd, rem = np.divmod(nz, k * nb)
-                    ft, bn = np.divmod(rem, nb)
-                    out.append(pd.DataFrame({"fold": f, "node": nd, "feature": ft, "bin": bn, "g": gs[nz], "n": ns[nz]}))
-                if out:
-                    yield pd.concat(out)
-
-        schema = "fold long, node long, feature long, bin long, g double, n long"
-        partials = state.mapInPandas(hist, schema)
-        if self.n_parts > self.p.direct_collect_partitions:
-            partials = partials.groupBy("fold", "node", "feature", "bin").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-        # Partial sums of one cell from several partitions are added by np.add.at below.
-        pdf = partials.toPandas()
-        k1 = len(self.features)
-        res: dict = {}
-        for (f, node), grp in pdf.groupby(["fold", "node"], sort=False):
-            g = np.zeros((k1, nb))
-            n = np.zeros((k1, nb))
-            ft, bn = grp["feature"].to_numpy(), grp["bin"].to_numpy()
-            np.add.at(g, (ft, bn), grp["g"].to_numpy())
-            np.add.at(n, (ft, bn), grp["n"].to_numpy(dtype=float))
-            res[(int(f), int(node))] = (g, n)
-        return res
-
-    def _update(self, state: DataFrame, trees: dict) -> DataFrame:
-        folds, k = self.fold_ids, len(self.features)
-        arrays = {f: trees[f].arrays() for f in folds}
-
-        def upd(batches):
+                    rows = np.nonzero((pos >= bounds[f][0]) & (pos < bounds[f][1]))[0]
+                    node = route(codes[rows, fi], *trees[f])
+                    place = np.full(len(trees[f][0]), -1)
+                    place[wanted[f]] = np.arange(len(wanted[f]))
+                    rows, at = rows[place[node] >= 0], place[node][place[node] >= 0]
+                    key = ((at[:, None] * k + np.arange(k)) * nb + codes[rows, fi]).ravel()
+                    resid = np.repeat(y[rows] - pred[rows, fi], k)
+                    sums[f] += [np.bincount(key, resid, minlength=sums[f].shape[1]), np.bincount(key, minlength=sums[f].shape[1])]
+            yield sums
+
+        total = blocks.mapPartitions(hist).treeReduce(lambda a, b: {f: a[f] + b[f] for f in a})
+        shaped = {f: total[f].reshape(2, len(wanted[f]), k, nb) for f in total}
+        return {(f, node): (g[i], n[i]) for f, (g, n) in shaped.items() for i, node in enumerate(wanted[f]) if n[i].any()}
+
+    def _update(self, blocks: RDD, trees: dict) -> RDD:
+        """The blocks with this round's trees added to the predictions."""
+        arrays = [trees[f].arrays() for f in self.fold_ids]
+
+        def add(block):
+            pos, y, codes, pred = block
+            new = [value[route(codes[:, fi], *nodes)] for fi, (*nodes, value, _, _) in enumerate(arrays)]
+            return pos, y, codes, pred + np.column_stack(new)
+
+        return blocks.map(add)
+
+    def _scored(self, models: dict) -> DataFrame:
+        """The panel's keys, ``pos`` and ``y`` with ``pred``, the packed predictions of all folds' models."""
+        folds, feats, keys, base = self.fold_ids, self.features, self.keys, self.base
+
+        def score(batches):
             for pdf in batches:
-                codes = np.frombuffer(b"".join(pdf["codes"]), dtype=np.uint8).reshape(len(pdf), len(folds), k)
-                pred = np.frombuffer(b"".join(pdf["pred"]), dtype=np.float64).reshape(len(pdf), len(folds)).copy()
-                for fi, f in enumerate(folds):
-                    feat, bins, left, right, value, _, _ = arrays[f]
-                    pred[:, fi] += value[route(codes[:, fi, :], feat, bins, left, right)]
-                yield pdf.assign(pred=[p.tobytes() for p in pred])
+                x = pdf[feats].to_numpy(dtype=float)
+                pred = np.column_stack([base[f] + sum(predict_values(x, tree) for tree in models[f]) for f in folds])
+                yield pdf[[*keys, "pos", "y"]].assign(pred=[p.tobytes() for p in pred])
 
-        return state.mapInPandas(upd, state.schema)
+        key_schema = ", ".join(f"{c} {self.panel.schema[c].dataType.simpleString()}" for c in keys)
+        return self.panel.select(*keys, "pos", "y", *feats).mapInPandas(score, f"{key_schema}, pos int, y double, pred binary")
 
     # -- split search on the driver ------------------------------------------------
     def _best_split(self, hist, k: int):
@@ -332,7 +303,7 @@ class FoldBooster:
                 out.value[dst] = self.p.learning_rate * g / (n + self.p.reg_lambda) if n > 0 else 0.0
         return out
 
-    def _grow(self, state: DataFrame, edges) -> dict:
+    def _grow(self, blocks: RDD, edges) -> dict:
         k = len(self.features)
         folds = self.fold_ids
         explored = {f: Tree() for f in folds}
@@ -342,7 +313,7 @@ class FoldBooster:
         marks = {f: set() for f in folds}
         wanted = {f: [0] for f in folds}
         while any(wanted.values()):
-            hist = self._histograms(state, explored, wanted)
+            hist = self._histograms(blocks, explored, wanted)
             for f in folds:
                 for node in wanted[f]:
                     entries = hist.get((f, node))
@@ -365,26 +336,24 @@ class FoldBooster:
         return float(e[b]) if b < len(e) else float("inf")
 
     def fit(self) -> tuple[dict, DataFrame]:
-        """Trains every fold's model; returns ``{fold: [trees]}`` and the final state (for predictions)."""
+        """Trains every fold's model; returns ``{fold: [trees]}`` and the panel scored by all of them."""
         checkpoint_root(self.spark)
-        edges = self._edges()
-        state = self._initial_state(edges).persist()
+        self.edges = edges = self._edges()
+        blocks = self._initial_blocks(edges).persist(StorageLevel.MEMORY_AND_DISK)
         models = {f: [] for f in self.fold_ids}
         previous = None
         for r in range(self.p.n_rounds):
-            trees = self._grow(state, edges)
+            trees = self._grow(blocks, edges)
+            if previous is not None:
+                previous.unpersist()
             for f in self.fold_ids:
                 models[f].append(trees[f])
-            nxt = self._update(state, trees)
+            previous, blocks = blocks, self._update(blocks, trees).persist(StorageLevel.MEMORY_AND_DISK)
             if (r + 1) % self.p.checkpoint_every == 0:
-                nxt = nxt.checkpoint(eager=True)
-            else:
-                nxt = nxt.persist()
-            if previous is not None:
-                previous.unpersist()
-            previous, state = state, nxt
-        self.edges = edges
-        return models, state
+                blocks.checkpoint()  # written by the next round's first job
+        previous.unpersist()
+        blocks.unpersist()
+        return models, self._scored(models)
 
 
 def fold_predictions(

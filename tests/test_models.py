@@ -54,13 +54,12 @@ def test_boosting_learns_planted_signal(spark, panel, policy):
                 assert max(_depth(t, i) for i in leaves) <= policy["max_depth"]
 
 
-def test_boosting_histograms_same_with_and_without_shuffle(spark, panel):
-    # Several state partitions: partials either go straight to the driver or are summed by a shuffle first.
-    common = dict(n_rounds=4, learning_rate=0.3, max_depth=3, rows_per_partition=100)
-    _, direct = _fit(panel, **common)
-    _, shuffled = _fit(panel, direct_collect_partitions=0, **common)
-    for fold in direct:
-        for a, b in zip(direct[fold], shuffled[fold]):
+def test_boosting_does_not_depend_on_partitions(spark, panel):
+    common = dict(n_rounds=4, learning_rate=0.3, max_depth=3)
+    booster, one = _fit(panel, **common)
+    _, several = _fit(panel, rows_per_partition=100, **common)
+    for fold in one:
+        for a, b in zip(one[fold], several[fold]):
             assert a.feature == b.feature and a.bin == b.bin
             assert np.allclose(a.value, b.value, rtol=1e-9, atol=1e-12)
 
