@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from panelspark.llm.bpe import default_rank_file, read_ranks, share, worker_encoder
+from panelspark.session import checkpoint_root
 
 # Lengths are summed within blocks of this width first, then over the blocks.
 BLOCK = 1_024
@@ -36,8 +37,11 @@ def count_tokens(text: Column, shared: Broadcast) -> Column:
 
 def length_histogram(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Number of ``documents`` of each encoded length ``n_tokens``. Null and empty texts have length 0; every row counts."""
+    checkpoint_root(documents.sparkSession)
     shared = share(read_ranks(rank_file or default_rank_file()))
-    return documents.select(count_tokens(F.col("text"), shared).alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    lengths = documents.select(count_tokens(F.col("text"), shared).alias("n_tokens"))
+    # Stored, as the sums read it more than once and the texts should be encoded only once.
+    return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")).checkpoint()
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
