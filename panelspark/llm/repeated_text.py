@@ -107,16 +107,19 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     spark = texts.sparkSession
     blocks = texts.mapInArrow(cut, "key long, at long, windows long, anchor long, whole long")
-    blocks = write_parquet(blocks, output_path(spark, "text_blocks"))
-    kinds = blocks.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("key", "at", "windows")).alias("one"))
+    # Most anchors occur once, and their blocks need no further work.
+    anchors = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
+    anchors = write_parquet(anchors.select("anchor", "mixed"), output_path(spark, "repeated_anchors"))
+    # Blocks are cut a second time here: that takes less than storing them all.
+    blocks = write_parquet(blocks.join(anchors, "anchor"), output_path(spark, "text_blocks"))
+    kinds = blocks.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("key", "at", "windows")).alias("one"))
     kinds = write_parquet(kinds.select("anchor", "whole", "copies", "one.*"), output_path(spark, "block_kinds"))
     end = F.col("at") + F.col("windows") + (length - 1)
-    settled = blocks.join(kinds.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select("key", F.col("at").alias("start"), end.alias("end"))
+    several = blocks.where("mixed").join(kinds.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
+    settled = blocks.where("not mixed").unionByName(several.select(*blocks.columns)).select("key", F.col("at").alias("start"), end.alias("end"))
 
-    shared = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_kinds = kinds.join(shared, "anchor")
     groups = max(1, kinds.count() // BLOCKS_PER_GROUP)
-    wanted = open_kinds.groupBy("key").agg(F.collect_list(F.struct("at", end.alias("end"), "anchor", "copies")).alias("parts"))
+    wanted = kinds.groupBy("key").agg(F.collect_list(F.struct("at", end.alias("end"), "anchor", "copies")).alias("parts"))
     # Positions count from 1 in SQL.
     piece = lambda p: F.struct(p.at.alias("at"), p.copies.alias("copies"), p.anchor.alias("anchor"), F.substring(F.col("data"), p.at + 1, p.end - p.at).alias("part"))
     sent = texts.join(wanted, "key").select("key", F.inline(F.transform("parts", piece))).withColumn("bucket", F.pmod("anchor", F.lit(groups)))
