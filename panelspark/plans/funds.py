@@ -18,7 +18,7 @@ from panelspark.operators.timeseries import wealth_path
 from panelspark.plans.common import factors_monthly, fund_months, table
 from panelspark.plans.equity import stock_quarterly
 from panelspark.session import checkpoint_root, output_path
-from panelspark.sources.sinks import write_parquet
+from panelspark.sources.sinks import write_csv, write_parquet
 
 # Four factors of the fund alpha regressions.
 FOUR_FACTORS = ["mkt", "smb", "hml", "mom"]
@@ -157,6 +157,18 @@ def unobserved_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(up_panel(spark, data_dir), output_path(spark, "up_panel"))
 
 
+def up_panel_with_next_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UP panel with each fund's return in the next quarter that the panel has, written as a CSV result table.
+
+    Funds without a row in that quarter keep a null next return.
+    """
+    up = stored_up_panel(spark, data_dir)
+    later = up.select("fund_id", F.col("quarter").alias("next_quarter"), F.col("fund_ret_q").alias("next_ret_q"))
+    panel = up.join(next_present_period(up, "quarter", "next_quarter"), "quarter", "left").join(later, ["fund_id", "next_quarter"], "left")
+    columns = ["quarter", "fund_id", "up", "fund_ret_q", "holdings_ret", "next_quarter", "next_ret_q"]
+    return write_csv(panel.select(*columns), output_path(spark, "up_panel_with_next_return"))
+
+
 UP_SQL = f"""
 {FUND_QUARTERLY_SQL.strip()},
 {_holdings_return_sql("qs AS (SELECT fund_id, quarter FROM fq)").strip()},
@@ -165,6 +177,12 @@ up AS (
   FROM fq JOIN hr USING (fund_id, quarter)
 )"""
 
+UP_PANEL_WITH_NEXT_RETURN_SQL = f"""
+WITH {UP_SQL.strip()},
+nq AS (SELECT quarter, lead(quarter) OVER (ORDER BY quarter) AS next_quarter FROM (SELECT DISTINCT quarter FROM up))
+SELECT up.*, nq.next_quarter, f.fund_ret_q AS next_ret_q
+FROM up JOIN nq USING (quarter) LEFT JOIN up f ON f.fund_id = up.fund_id AND f.quarter = nq.next_quarter"""
+
 UNOBSERVED_PERFORMANCE_SQL = f"""
 WITH {UP_SQL.strip()}
 SELECT quarter, fund_id, up, fund_ret_q, holdings_ret FROM up"""
