@@ -20,6 +20,9 @@ from panelspark.models.forest import forest_walk_forward
 from panelspark.models.network import FoldNetwork, NetworkParams, network_predictions
 from panelspark.operators.quantiles import sorted_group_edges
 from panelspark.plans.common import OPTION_FEATURES, complete_option_panel, option_panel, table
+from panelspark.session import output_path
+from panelspark.sources.sinks import write_parquet
+from panelspark.sources.tables import table_path
 
 # Walk-forward settings of the option study.
 N_SPLITS = 8
@@ -284,13 +287,21 @@ def neural_net_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_predictions(test_rows, OPTION_FEATURES, weights, scaling)
 
 
+def store_option_panel(spark: SparkSession, data_dir: str) -> str:
+    """Writes the merged option panel once, for several models to read, and returns the folder that holds it as a table."""
+    folder = output_path(spark, "option_panel")
+    write_parquet(complete_option_panel(spark, data_dir), table_path(folder, "option_months"))
+    return folder
+
+
 def ensemble_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward equal-weight mean of lasso, random forest, depth-wise L2 boosting and best-first boosting."""
+    stored = store_option_panel(spark, data_dir)
     members = list(run_concurrently({
-        "lasso": lambda: lasso_walk_forward(spark, data_dir),
-        "randomforest": lambda: random_forest_walk_forward(spark, data_dir),
-        "xgboost": lambda: regularized_boosting_walk_forward(spark, data_dir),
-        "lightgbm": lambda: leafwise_boosting_walk_forward(spark, data_dir),
+        "lasso": lambda: lasso_walk_forward(spark, stored),
+        "randomforest": lambda: random_forest_walk_forward(spark, stored),
+        "xgboost": lambda: regularized_boosting_walk_forward(spark, stored),
+        "lightgbm": lambda: leafwise_boosting_walk_forward(spark, stored),
     }).values())
     keys = ["fold", "option_id", "date"]
     both = members[0].select(*keys, "actual", F.col("prediction").alias("_p0"))

@@ -20,7 +20,7 @@ from panelspark.models.forest import forest_walk_forward
 from panelspark.operators import portfolio
 from panelspark.operators.quantiles import bucket_of, group_edges, quantile_probs
 from panelspark.plans import modeling
-from panelspark.plans.daily import daily_features, settled_quotes
+from panelspark.plans.daily import daily_features, load_factors_daily, settled_quotes
 from panelspark.session import output_path
 from panelspark.sources.sinks import write_parquet
 
@@ -67,7 +67,8 @@ def option_horse_race(spark: SparkSession, data_dir: str) -> DataFrame:
     summary has the mean monthly spread, its annualised value, Sharpe ratio
     and t-statistic.
     """
-    preds = stack_predictions(run_concurrently({name: (lambda job=job: job(spark, data_dir)) for name, job in OPTION_MODELS.items()}))
+    stored = modeling.store_option_panel(spark, data_dir)
+    preds = stack_predictions(run_concurrently({name: (lambda job=job: job(spark, stored)) for name, job in OPTION_MODELS.items()}))
     preds = write_parquet(preds, output_path(spark, "option_race_predictions"))
     spreads = write_parquet(decile_spreads(preds), output_path(spark, "option_race_long_short"))
     stats = portfolio.spread_statistics(spreads, ["model"], "ls_return", 12)
@@ -88,8 +89,8 @@ def daily_horse_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each model's predictions are sorted across tickers every day; the
     portfolio long the top and short the bottom prediction bucket present is
-    scored with annualised return, volatility, Sharpe ratio and maximum
-    drawdown (252 trading days a year).
+    scored with annualised return, volatility, Sharpe ratio (in excess of the
+    daily risk-free rate) and maximum drawdown (252 trading days a year).
     """
     feats = daily_features(settled_quotes(spark, data_dir)).withColumnRenamed("target", "y")
     periods = fl.distinct_periods(feats)
@@ -123,4 +124,5 @@ def daily_horse_race(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = group_edges(stacked, ["model", "date"], "prediction", quantile_probs(DECILES), "_e")
     b = stacked.join(edges.select("model", "date", "_e"), ["model", "date"]).withColumn("bucket", bucket_of("prediction", "_e"))
     ls = portfolio.observed_long_short(portfolio.bucket_returns(b, ["model"], "date", "bucket", "actual"), ["model"], "date", "bucket")
-    return portfolio.performance_metrics(ls, ["model"], "date", "ls_return", periods_per_year=DAILY_PERIODS_PER_YEAR)
+    ls = ls.join(load_factors_daily(spark, data_dir).select("date", "rf"), "date", "left")
+    return portfolio.performance_metrics(ls, ["model"], "date", "ls_return", "rf", periods_per_year=DAILY_PERIODS_PER_YEAR)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import sys
 import tempfile
 import uuid
@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running panelspark jobs on a cluster")
     folder = tempfile.mkdtemp(prefix="panelspark-")
     sc.setCheckpointDir(folder)
@@ -66,14 +66,6 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.isdir(path.replace("file://", "").replace("file:", ""))
-
-
 def ship_to_workers(module_name: str) -> None:
     """Pickles the functions of ``module_name`` by value, so Python workers run them without the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
