@@ -10,32 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.quantiles import group_edges, value_positions
+
 
 def clip_keep_null(x: Column, lo: Column, hi: Column) -> Column:
     """Clips to ``[lo, hi]``; a null value stays null (``least/greatest`` would fill it)."""
     return F.when(x.isNull(), x).when(x < lo, lo).when(x > hi, hi).otherwise(x)
 
 
+def period_percentiles(df: DataFrame, time: str, cols: Sequence[str], probs: Sequence[float], name: str) -> DataFrame:
+    """One row per period with a map ``name`` from each column to its exact percentiles; columns without a value are left out."""
+    each = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
+    long = df.select(time, F.explode(each).alias("_s")).select(time, "_s.*")
+    edges = group_edges(long, [time, "column"], "value", probs, "_e")
+    return edges.groupBy(time).agg(F.map_from_entries(F.collect_list(F.struct("column", "_e"))).alias(name))
+
+
 def winsorize(df: DataFrame, time: str, cols: Sequence[str], p: float = 0.01, suffix: str = "_w") -> DataFrame:
     """Clips each column to that period's interpolated ``p`` and ``1 - p`` percentiles."""
-    aggs = [F.percentile(F.col(c) + F.lit(0.0), F.array(F.lit(p), F.lit(1.0 - p))).alias(f"_q_{c}") for c in cols]
-    bounds = df.groupBy(time).agg(*aggs)
-    out = df.join(bounds, [time], "left")
-    for c in cols:
-        out = out.withColumn(f"{c}{suffix}", clip_keep_null(F.col(c), F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]))
-    return out.drop(*[f"_q_{c}" for c in cols])
+    out = df.join(period_percentiles(df, time, cols, [p, 1.0 - p], "_q"), [time], "left")
+    clipped = {f"{c}{suffix}": clip_keep_null(F.col(c), F.col("_q")[c][0], F.col("_q")[c][1]) for c in cols}
+    return out.withColumns(clipped).drop("_q")
 
 
 def impute_median(df: DataFrame, time: str, cols: Sequence[str]) -> DataFrame:
     """Fills nulls with the period's median (midpoint of the middle pair for even counts)."""
-    meds = df.groupBy(time).agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(f"_m_{c}") for c in cols])
-    out = df.join(meds, [time], "left")
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_m_{c}")))
-    return out.drop(*[f"_m_{c}" for c in cols])
+    out = df.join(period_percentiles(df, time, cols, [0.5], "_m"), [time], "left")
+    return out.withColumns({c: F.coalesce(F.col(c), F.col("_m")[c][0]) for c in cols}).drop("_m")
 
 
 def zscore(df: DataFrame, time: str, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
@@ -54,7 +58,6 @@ def zscore(df: DataFrame, time: str, cols: Sequence[str], suffix: str = "_z") ->
 
 def rank_score(df: DataFrame, time: str, col: str, name: str) -> DataFrame:
     """``(r - 1) / (n - 1)`` with ``r`` the ascending rank (ties lowest) among the period's non-null values; 0 when n = 1."""
-    w = Window.partitionBy(time).orderBy(col)
-    ranked = df.where(F.col(col).isNotNull()).withColumn(name, F.percent_rank().over(w))
-    nulls = df.where(F.col(col).isNull()).withColumn(name, F.lit(None).cast("double"))
-    return ranked.unionByName(nulls)
+    score = F.when(F.col("_n") > 1, F.col("_start") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    ranks = value_positions(df, [time], col).select(time, "_v", score.alias(name))
+    return df.withColumn("_v", F.col(col) + F.lit(0.0)).join(ranks, [time, "_v"], "left").drop("_v")

@@ -6,12 +6,9 @@ a value, so repeated edges merge buckets instead of creating empty ones; this
 matches a right-closed quantile cut and differs from ``ntile``, which splits
 ties arbitrarily.
 
-Per-period edges use Spark's exact ``percentile`` aggregate, which combines
-value counts on the map side and keeps one group's distinct values in the
-final task: fine for cross-sections (one month of a panel). Sorts pooled over
-the whole panel, and any grouping whose groups can be very large, use
-:func:`sorted_group_edges`, which finds the order statistics by a
-range-partitioned sort so no single task ever holds a whole group.
+Equal values are counted before anything is sorted, and the distinct values of
+all groups are sorted together over many tasks. A month that holds most of the
+rows, or one value that most rows share, therefore never lands in one task.
 """
 
 from __future__ import annotations
@@ -35,18 +32,52 @@ def _normalised(value: str | Column) -> Column:
     return v + F.lit(0.0)
 
 
+def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Where each distinct value stands in its group's sorted values.
+
+    Returns ``keys``, the value ``_v``, the position ``_start`` of its first row
+    (from 0), its number of rows ``_c`` and the group's size ``_n``. Nulls are left out.
+    """
+    keys, spark = list(keys), df.sparkSession
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, _normalised(value).alias("_v")).agg(F.count("*").alias("_c"))
+    # Stored, because partition numbers must come from one evaluation of the range partitioning.
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = counts.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    # One row per partition and group.
+    totals = placed.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"), F.sum("_t").over(Window.partitionBy(*keys)).alias("_n")
+    )
+    within = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_before", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    return placed.join(totals, ["_pid", *keys]).select(*keys, "_v", (F.col("_off") + F.col("_before")).alias("_start"), "_c", "_n")
+
+
 def group_edges(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], name: str = "edges") -> DataFrame:
-    """Exact interpolated percentiles of ``value`` per group, as an array column."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.percentile(_normalised(value), arr).alias(name),
-            F.min(value).alias(f"{name}_min"),
-            F.max(value).alias(f"{name}_max"),
-            F.count(value).alias(f"{name}_n"),
-        )
+    """Exact, linearly interpolated percentiles of ``value`` per group, or of all rows if there are no keys.
+
+    Returns ``keys``, the array ``name`` with one edge per probability, and the
+    group's smallest and largest value and its size as ``name_min``, ``name_max``
+    and ``name_n``. Groups without a value have no row.
+    """
+    keys = list(keys)
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate([*probs, 0.0, 1.0])])
+    at = value_positions(df, keys, value).select("*", F.explode(wanted).alias("w")).withColumn("_h", F.col("w.p") * (F.col("_n") - 1))
+    covers = lambda position: (position >= F.col("_start")) & (position < F.col("_start") + F.col("_c"))
+    low, high = F.floor("_h"), F.ceil("_h")
+    ends = at.where(covers(low) | covers(high)).groupBy(*keys, F.col("w.i").alias("_i"), "_h", "_n").agg(
+        F.max(F.when(covers(low), F.col("_v"))).alias("_lo"), F.max(F.when(covers(high), F.col("_v"))).alias("_hi")
+    )
+    # The interpolation of Spark's own percentile function.
+    edge = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise((high - F.col("_h")) * F.col("_lo") + (F.col("_h") - low) * F.col("_hi"))
+    packed = F.array_sort(F.collect_list(F.struct("_i", edge.alias("_e"))))
+    grouped = ends.groupBy(*keys).agg(F.transform(packed, lambda s: s["_e"]).alias("_all"), F.max("_n").alias("_n")).where("_n is not null")
+    count = len(probs)
+    return grouped.select(
+        *keys, F.slice("_all", 1, count).alias(name), F.col("_all")[count].alias(f"{name}_min"),
+        F.col("_all")[count + 1].alias(f"{name}_max"), F.col("_n").alias(f"{name}_n"),
     )
 
 
@@ -97,75 +128,10 @@ def period_buckets(
     return joined.withColumn(name, b).drop("_e", "_e_min", "_e_max", "_e_n")
 
 
-def sorted_group_edges(
-    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], name: str = "edges", partitions: int | None = None
-) -> DataFrame:
-    """Exact interpolated percentiles per group (or pooled, with no keys) by a distributed sort.
-
-    Rows are range-partitioned on ``(keys, value)``, so a group of any size is
-    spread over many tasks, and numbered within each partition. A small table
-    of per-partition counts gives every row its position in its group; the
-    rows at positions ``floor(h)`` and ``floor(h) + 1`` (``h = (n - 1) p``)
-    are picked by a join with the wanted positions and interpolated. Returns
-    ``keys`` plus an array column ``name`` with one edge per probability.
-    """
-    keys = list(keys)
-    spark = df.sparkSession
-    n_parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.where(F.col(value).isNotNull()).select(*keys, _normalised(value).alias("_v"))
-    # Partition ids and row numbers must come from one evaluation of the sort, so
-    # the numbered rows are written once to the shared checkpoint folder.
-    checkpoint_root(spark)
-    sorted_vals = (
-        vals.repartitionByRange(n_parts, *keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .select(*keys, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_rid"))
-        .checkpoint(eager=True)
-    )
-    # One row per (partition, group): at most partitions + groups rows.
-    counts = sorted_vals.groupBy("_pid", *keys).agg(F.count("*").alias("_cnt"), F.min("_rid").alias("_rid0"))
-    w_prev = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
-    offsets = counts.select(
-        "_pid", *keys, "_rid0", F.coalesce(F.sum("_cnt").over(w_prev), F.lit(0)).alias("_off"), F.sum("_cnt").over(w_all).alias("_n")
-    )
-    positioned = sorted_vals.join(offsets.drop("_n"), ["_pid", *keys]).select(
-        *keys, "_v", (F.col("_off") + F.col("_rid") - F.col("_rid0")).alias("_pos")
-    )
-    sizes = offsets.select(*keys, "_n").distinct()
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = sizes.select(*keys, "_n", F.posexplode(prob_arr).alias("_k", "_p")).select(
-        *keys, "_k", (F.col("_p") * (F.col("_n") - 1)).alias("_h")
-    )
-    wanted = wanted.select(
-        *keys, "_k", "_h", F.floor("_h").alias("_lo"), F.least(F.floor("_h") + 1, F.ceil("_h")).alias("_hi")
-    )
-    need = wanted.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    picked = positioned.join(need, [*keys, "_pos"], "left_semi")
-    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    res = wanted.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).select(
-        *keys,
-        "_k",
-        # Same interpolation arithmetic as Spark's percentile aggregate.
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo"))
-        .otherwise((F.col("_hi") - F.col("_h")) * F.col("_vlo") + (F.col("_h") - F.col("_lo")) * F.col("_vhi"))
-        .alias("_e"),
-    )
-    packed = F.array_sort(F.collect_list(F.struct("_k", "_e")))
-    return res.groupBy(*keys).agg(F.transform(packed, lambda s: s["_e"]).alias(name))
-
-
-def pooled_edges(df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None) -> list[float] | None:
-    """Exact interpolated percentiles of a whole column, computed by :func:`sorted_group_edges`.
-
-    The edges are as many numbers as ``probs``, so they come back to the
-    caller as a list; None for an empty column.
-    """
-    rows = sorted_group_edges(df, [], value, probs, "edges", partitions).collect()
-    if not rows:
-        return None
-    return [float(e) for e in rows[0]["edges"]]
+def pooled_edges(df: DataFrame, value: str, probs: Sequence[float]) -> list[float] | None:
+    """Exact interpolated percentiles of a whole column, as many numbers as ``probs``; None for an empty column."""
+    row = group_edges(df, [], value, probs).first()
+    return None if row is None else [float(e) for e in row["edges"]]
 
 
 def edges_literal(edges: Sequence[float] | None) -> Column:

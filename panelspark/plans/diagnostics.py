@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import crosssection, timeseries
-from panelspark.operators.quantiles import sorted_group_edges
+from panelspark.operators.quantiles import group_edges
 from panelspark.plans.common import factors_monthly, security_months, table
 from panelspark.plans.equity import SECURITY_MONTHS_SQL, exclude_financials, security_universe
 from panelspark.plans.fundamentals import asof_fundamentals
@@ -116,7 +116,7 @@ def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"),
         F.max("x").alias("max"),
     )
-    pct = sorted_group_edges(long, ["variable", "stage"], "x", [0.01, 0.5, 0.99], "_q")
+    pct = group_edges(long, ["variable", "stage"], "x", [0.01, 0.5, 0.99], "_q")
     return moments.join(pct, ["variable", "stage"]).select(
         "variable", "stage", "n", "mean", "std", "min", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p99"), "max",
@@ -177,7 +177,7 @@ def benchmark_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     sm = security_months(spark, data_dir)
     sm = sm.withColumn("me_lag", timeseries.value_at_offset("me", "permno", "k", -1))
     usable = sm.where(F.col("ret").isNotNull() & F.col("me_lag").isNotNull())
-    med = usable.groupBy("month").agg(F.percentile("me_lag", F.lit(0.5)).alias("_med"))
+    med = group_edges(usable, ["month"], "me_lag", [0.5], "_e").select("month", F.col("_e")[0].alias("_med"))
     s = usable.join(med, ["month"]).groupBy("month").agg(
         (
             F.avg(F.when(F.col("me_lag") <= F.col("_med"), F.col("ret")))

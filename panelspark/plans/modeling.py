@@ -18,7 +18,7 @@ from panelspark.models.boosting import BoostParams, FoldBooster, fold_prediction
 from panelspark.models.concurrent import run_concurrently
 from panelspark.models.forest import forest_walk_forward
 from panelspark.models.network import FoldNetwork, NetworkParams, network_predictions
-from panelspark.operators.quantiles import sorted_group_edges
+from panelspark.operators.quantiles import group_edges
 from panelspark.plans.common import OPTION_FEATURES, complete_option_panel, option_panel, table
 from panelspark.session import output_path
 from panelspark.sources.sinks import write_parquet
@@ -165,7 +165,7 @@ def training_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     long = train.select("fold", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("x")) for c in IMPUTED_FEATURES
     ])).alias("v")).select("fold", "v.feature", "v.x")
-    med = sorted_group_edges(long, ["fold", "feature"], "x", [0.5], "_m")
+    med = group_edges(long, ["fold", "feature"], "x", [0.5], "_m")
     wide = med.groupBy("fold").pivot("feature", IMPUTED_FEATURES).agg(F.first(F.col("_m")[0]))
     wide = wide.select("fold", *[F.col(c).alias(f"_med_{c}") for c in IMPUTED_FEATURES])
     test = fl.with_test_fold(panel, spark, folds, periods).join(wide, ["fold"], "left")

@@ -88,8 +88,8 @@ def test_distributed_group_quantiles_equal_exact_percentiles(spark):
     rows += [(0, -0.0), (0, 0.0), (3, None)]
     df = spark.createDataFrame(rows, "g int, x double")
     probs = [0.01, 0.1, 0.5, 0.9, 0.99]
-    got = {r.g: r.e for r in quantiles.sorted_group_edges(df, ["g"], "x", probs, "e").collect()}
-    want = {r.g: r.e for r in quantiles.group_edges(df, ["g"], "x", probs, "e").collect()}
+    got = {r.g: r.e for r in quantiles.group_edges(df, ["g"], "x", probs, "e").collect()}
+    want = {r.g: r.e for r in df.groupBy("g").agg(F.percentile("x", F.array(*map(F.lit, probs))).alias("e")).collect()}
     for g in want:
         np.testing.assert_allclose(got[g], want[g], rtol=1e-12)
 
