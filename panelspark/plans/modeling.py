@@ -260,7 +260,7 @@ def leafwise_boosting_walk_forward(spark: SparkSession, data_dir: str) -> DataFr
 
 N_TREES = 100
 NETWORK_HIDDEN = (64, 32)
-NETWORK_MAX_EPOCHS = 500
+NETWORK_MAX_STEPS = 500
 
 
 def random_forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def random_forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_net_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk-forward feed-forward network (64 and 32 ReLU units, Adam, at most 500 epochs) on standardised features."""
+    """Walk-forward feed-forward network (64 and 32 ReLU units, Adam, at most 500 steps) on standardised features."""
     wf = WalkForward(spark, data_dir)
     train, test = fold_bounds(wf)
     moments = wf.moments()
@@ -281,7 +281,7 @@ def neural_net_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
         k = len(OPTION_FEATURES)
         scaling[f.fold] = (m.mean[:k].copy(), np.sqrt(np.clip(np.diag(m.comoment)[:k] / m.n, 0.0, None)))
         n_rows = max(n_rows, int(m.n))
-    params = NetworkParams(hidden=NETWORK_HIDDEN, max_epochs=NETWORK_MAX_EPOCHS)
+    params = NetworkParams(hidden=NETWORK_HIDDEN, max_steps=NETWORK_MAX_STEPS)
     weights = FoldNetwork(positioned_panel(wf), OPTION_FEATURES, train, scaling, params, n_rows).fit()
     test_rows = fl.with_test_fold(positioned_panel(wf), spark, wf.folds, wf.periods)
     return network_predictions(test_rows, OPTION_FEATURES, weights, scaling)

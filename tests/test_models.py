@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from panelspark.models import shapley
+from panelspark.models.network import FoldNetwork, NetworkParams, forward, init_weights, loss_and_gradient, standardize
 from panelspark.models.boosting import BoostParams, FoldBooster, predict_values
 
 FEATS = ["a", "b", "c", "d"]
@@ -124,3 +125,30 @@ def test_kernel_shap_exact_for_nonlinear_model():
             )
             assert math.isclose(phi[r, i], exact, abs_tol=1e-10)
         assert math.isclose(base + phi[r].sum(), predict(x[r : r + 1])[0], abs_tol=1e-10)
+
+
+def test_network_learns_and_does_not_depend_on_partitions(spark, panel):
+    pdf = panel.toPandas()
+    x, y = pdf[FEATS].to_numpy(), pdf["y"].to_numpy()
+    scaling, predictions = {1: (x.mean(axis=0), x.std(axis=0))}, []
+    for rows_per_partition in (10_000, 100):
+        params = NetworkParams(hidden=(8, 4), max_steps=120, rows_per_partition=rows_per_partition)
+        weights = FoldNetwork(panel, FEATS, {1: (0, 12)}, scaling, params, len(pdf)).fit()
+        predictions.append(forward(weights[1], standardize(x, scaling[1])))
+    assert ((y - predictions[0]) ** 2).mean() < 0.5 * y.var()
+    np.testing.assert_allclose(predictions[0], predictions[1], atol=1e-6)
+
+
+def test_network_gradient_equals_differences():
+    rng = np.random.default_rng(2)
+    params, x, y = init_weights([3, 5, 4, 1], 0), rng.normal(size=(20, 3)), rng.normal(size=20)
+    loss = lambda: loss_and_gradient(params, x, y)[1]
+    gradient, at = loss_and_gradient(params, x, y)[2:], 0
+    for w in params:
+        for i in np.ndindex(w.shape):
+            w[i] += 1e-6
+            up = loss()
+            w[i] -= 2e-6
+            assert abs((up - loss()) / 2e-6 - gradient[at]) < 1e-4
+            w[i] += 1e-6
+            at += 1
