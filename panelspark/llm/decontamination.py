@@ -1,11 +1,12 @@
 """Finds documents that contain benchmark questions, also with other numbers, names or units in them.
 
 Texts are turned into templates: numbers, names and units become typed
-placeholders. Windows of five template words are looked up among those of the
-benchmark. Where most of a question's words are found, the words behind the
-placeholders are compared: a re-parameterised question puts the same new value
-wherever the question repeats a value, and another text of the same form does
-not. Everything is built from DataFrame functions.
+placeholders. Windows of five words are looked up among those of the benchmark,
+once as plain lower-cased words and once as template words. Where the plain
+words cover most of a question, it was copied. Where only the template does, the
+words behind the placeholders are compared: a re-parameterised question puts the
+same new value wherever the question repeats a value, and another text of the
+same form does not. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ WINDOW_WORDS = 5
 # Share of a question's words that must lie in matched windows, and of its placeholders that must agree.
 MIN_COVERAGE = 0.8
 MIN_CONSISTENT = 0.8
-# Windows need this many words that are no placeholders, or forms such as "NUMBER NAME NUMBER" would match anywhere.
+# Template windows need this many words that are no placeholders to point to a question, or forms such as "NUMBER NAME NUMBER"
+# would match anywhere. The other windows count only beside one that does.
 MIN_LITERAL_WORDS = 3
 # Tables of up to so many rows (of a few numbers each) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -54,6 +56,11 @@ def template_words(marked: Column) -> Column:
     return words(F.regexp_replace(marked, rf"([{NAME}{NUMBER}{UNIT}])[\p{{L}}\p{{M}}\p{{N}}]+", "$1"))
 
 
+def plain_words(marked: Column) -> Column:
+    """The lower-cased words themselves, as many as in the template."""
+    return words(F.translate(marked, NAME + NUMBER + UNIT, ""))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, however often ``body`` and its lambdas use it."""
     return F.transform(F.array(value), body)[0]
@@ -72,14 +79,19 @@ def word_hashes(template: Column) -> Column:
     return F.transform(template, lambda w: F.xxhash64(w))
 
 
-def placed_windows(texts: DataFrame, key: str, at: str, value: str) -> DataFrame:
+def covered_words(starts: Column) -> Column:
+    """Number of words in the windows that begin at ``starts``."""
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))))
+
+
+def placed_windows(texts: DataFrame, key: str, at: str, value: str, form: Callable[[Column], Column] = template_words) -> DataFrame:
     """One row per window of each text: its hash ``window``, its position, its marked words and the text's length in words."""
     content = lambda values, hashes: windows(hashes, lambda i: F.struct(
         i.alias(at), window_hash(hashes, i).alias("window"),
         F.array(*[values[i + j] for j in range(WINDOW_WORDS)]).alias(value), F.size(hashes).alias("text_words"),
     ))
     each = let(marked_text(F.col("text")), lambda marked: let(
-        words(marked), lambda values: let(word_hashes(template_words(marked)), lambda hashes: content(values, hashes))
+        words(marked), lambda values: let(word_hashes(form(marked)), lambda hashes: content(values, hashes))
     ))
     return texts.select(key, F.inline(each))
 
@@ -88,10 +100,20 @@ def is_placeholder(word: Column) -> Column:
     return F.substring(word, 1, 1).isin(NAME, NUMBER, UNIT)
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The questions' windows that have enough literal words."""
+def template_windows(benchmark: DataFrame) -> DataFrame:
+    """The questions' template windows; ``telling`` are those with enough literal words."""
     literal = F.size(F.filter("item_value", lambda w: ~is_placeholder(w)))
-    return placed_windows(benchmark, "item_id", "item_at", "item_value").where(literal >= MIN_LITERAL_WORDS)
+    return placed_windows(benchmark, "item_id", "item_at", "item_value").withColumn("telling", literal >= MIN_LITERAL_WORDS)
+
+
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """The questions' plain windows (``copied``) and telling template windows; ``beyond`` counts the words that lie in none of these."""
+    telling = template_windows(benchmark).where("telling")
+    reach = telling.groupBy("item_id", "text_words").agg(covered_words(F.collect_set("item_at")).alias("reach"))
+    telling = telling.join(reach, ["item_id", "text_words"]).withColumn("beyond", F.col("text_words") - F.col("reach"))
+    plain = placed_windows(benchmark, "item_id", "item_at", "item_value", plain_words).withColumn("beyond", F.lit(0))
+    columns = ("item_id", "item_at", "window", "text_words", "beyond")
+    return plain.select(*columns, F.lit(True).alias("copied")).union(telling.select(*columns, F.lit(False)))
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -100,40 +122,39 @@ def sized(table: DataFrame) -> DataFrame:
 
 
 def covered_items(documents: DataFrame, asked: DataFrame) -> DataFrame:
-    """Pairs of document and question whose shared windows cover most of the question's words."""
-    distinct = let(
-        word_hashes(template_words(marked_text(F.col("text")))),
-        lambda hashes: F.array_distinct(windows(hashes, lambda at: window_hash(hashes, at))),
-    )
-    each = documents.select("doc_id", F.explode(distinct).alias("window"))
-    positions = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + WINDOW_WORDS - 1))))
+    """Pairs of document and question whose shared windows cover most of the question's words, or may do so with the words beyond."""
+    found = lambda words: let(word_hashes(words), lambda hashes: windows(hashes, lambda at: window_hash(hashes, at)))
+    both = let(marked_text(F.col("text")), lambda marked: F.array_union(found(template_words(marked)), found(plain_words(marked))))
+    each = documents.select("doc_id", F.explode(both).alias("window"))
     return (
-        each.join(sized(asked.select("item_id", "item_at", "window", "text_words")), "window")
-        .groupBy("doc_id", "item_id", "text_words").agg(F.collect_set("item_at").alias("starts"))
-        .select("doc_id", "item_id", (F.size(positions) / F.col("text_words")).alias("coverage"))
-        .where(F.col("coverage") >= MIN_COVERAGE)
+        each.join(sized(asked), "window")
+        .groupBy("doc_id", "item_id", "copied", "text_words", "beyond").agg(covered_words(F.collect_set("item_at")).alias("covered"))
+        .where((F.col("covered") + F.col("beyond")) / F.col("text_words") >= MIN_COVERAGE)
+        .select("doc_id", "item_id", "copied", (F.col("covered") / F.col("text_words")).alias("coverage"))
     )
 
 
-def slot_consistency(found: DataFrame, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Share of a question's placeholder values that stand for one value in the document.
+def same_form(likely: DataFrame, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Coverage by template windows, and the share of a question's placeholder values that stand for one value in the document.
 
     Shared windows at the same distance (position in the document minus position
-    in the question) belong to one occurrence of the question. The occurrence
-    with the most compared values counts.
+    in the question) belong to one occurrence of the question, which needs a
+    telling window. The occurrence with the most compared values counts.
     """
-    asked = placed_windows(benchmark, "item_id", "item_at", "item_value")
-    asked = asked.where(F.exists("item_value", is_placeholder))
-    given = placed_windows(documents, "doc_id", "doc_at", "doc_value")
-    pairs = found.select("doc_id", "item_id").join(asked, "item_id").join(given, ["doc_id", "window"])
-    values = pairs.select(
-        "doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("distance"), F.explode(F.arrays_zip("item_value", "doc_value")).alias("v")
-    ).where(is_placeholder(F.col("v.item_value")))
-    agreed = values.groupBy("doc_id", "item_id", "distance", "v.item_value").agg(
+    asked = template_windows(benchmark)
+    given = placed_windows(documents, "doc_id", "doc_at", "doc_value").drop("text_words")
+    places = likely.join(asked.where("telling"), "item_id").join(given, ["doc_id", "window"])
+    places = places.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("distance")).distinct()
+    pairs = places.join(asked, "item_id").withColumn("doc_at", F.col("item_at") + F.col("distance")).join(given, ["doc_id", "doc_at", "window"])
+    covered = pairs.groupBy("doc_id", "item_id", "text_words").agg(covered_words(F.collect_set("item_at")).alias("covered"))
+    covered = covered.select("doc_id", "item_id", (F.col("covered") / F.col("text_words")).alias("coverage")).where(F.col("coverage") >= MIN_COVERAGE)
+    values = pairs.select("doc_id", "item_id", "distance", F.explode(F.arrays_zip("item_value", "doc_value")).alias("v"))
+    agreed = values.where(is_placeholder(F.col("v.item_value"))).groupBy("doc_id", "item_id", "distance", "v.item_value").agg(
         (F.min("v.doc_value") == F.max("v.doc_value")).cast("double").alias("agrees")
     )
     each = agreed.groupBy("doc_id", "item_id", "distance").agg(F.avg("agrees").alias("share"), F.count("*").alias("compared"))
-    return each.groupBy("doc_id", "item_id").agg(F.max_by("share", F.struct("compared", "share")).alias("consistent"))
+    consistent = each.groupBy("doc_id", "item_id").agg(F.max_by("share", F.struct("compared", "share")).alias("consistent"))
+    return covered.join(consistent, ["doc_id", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,7 +164,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and ``text``. Returns one row per document and question found: ``doc_id``,
     ``item_id``, ``coverage`` (share of the question's words in shared windows)
     and ``consistent`` (share of the question's names, numbers and units that
-    stand for one value each; 1 if it has none). Clean documents give no row.
+    stand for one value each; 1 if it has none or was copied word by word).
+    Clean documents give no row. With new values, only questions that somewhere
+    have three literal words among five can be found.
     Rows with a null id, empty texts and questions shorter than a window give
     none either; repeated rows count once. Other columns are ignored.
     """
@@ -151,10 +174,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     benchmark = benchmark.where("item_id is not null").select("item_id", "text")
     found = covered_items(documents, benchmark_windows(benchmark)).checkpoint()
-    suspects = documents.join(sized(found.select("doc_id").distinct()), "doc_id", "left_semi")
-    return found.join(slot_consistency(found, suspects, benchmark), ["doc_id", "item_id"], "left").select(
-        "doc_id", "item_id", "coverage", F.coalesce("consistent", F.lit(1.0)).alias("consistent")
-    ).where(F.col("consistent") >= MIN_CONSISTENT)
+    copies = found.where("copied").select("doc_id", "item_id", "coverage", F.lit(1.0).alias("consistent"))
+    likely = found.where("not copied").select("doc_id", "item_id").join(copies, ["doc_id", "item_id"], "left_anti")
+    suspects = documents.join(sized(likely.select("doc_id").distinct()), "doc_id", "left_semi")
+    return copies.union(same_form(likely, suspects, benchmark).where(F.col("consistent") >= MIN_CONSISTENT))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

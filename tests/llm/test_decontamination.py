@@ -48,3 +48,19 @@ def test_large_tables_are_joined_alike(spark, benchmark, monkeypatch):
     assert {r.doc_id for r in decontamination.contaminated(documents, benchmark).collect()} == {1, 3}
     assert decontamination.contaminated(documents.limit(0), benchmark).count() == 0
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
+
+
+def found_pairs(spark, questions, texts):
+    """Numbers of the texts and questions that belong together, counted from 0."""
+    documents = spark.createDataFrame([(i, FILLER + t + " " + FILLER) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([*enumerate(questions)], "item_id long, text string")
+    return sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(documents, items).collect())
+
+
+def test_finds_copies_of_questions_full_of_numbers_and_names(spark):
+    questions = [
+        "Compute 12 + 45 - 7 * 33 and give the result", "Did Marie Curie or Albert Einstein win the Nobel Prize first?",
+        "Who wrote Pride and Prejudice?", "12 + 45 - 7 * 33 - 8",
+    ]
+    texts = [*questions, questions[1].lower(), "Question: " + questions[2], "Compute 3 + 4 - 15 * 6 and give the result", "1 + 4 - 5 * 3 - 9"]
+    assert found_pairs(spark, questions, texts) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 1), (5, 2), (6, 0)]
