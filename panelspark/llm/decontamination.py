@@ -36,12 +36,22 @@ UNITS = (
 ).split()
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 
+# Capitalised words that are never taken for names, because they begin sentences; words that are also names are left out.
+OPENERS = (
+    "The This That These Those There What Which Who Whom Whose When Where Why How If It He She They After Before While During "
+    "Until Since With Without From For And Or But Each Every Does Did Is Are Was Were Can Could Would Should "
+    "Suppose Find Compute Calculate Determine Solve Explain Describe"
+).split()
+# Any other capitalised word may be a name. Within a sentence it most likely is one.
+ANY_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
+INNER_NAME = r"(?=\p{Lu})(?<=[\p{L}\p{N},;:]\s)" + ANY_NAME
+
 
-def marked_text(text: Column) -> Column:
+def marked_text(text: Column, names: str = ANY_NAME) -> Column:
     """Lower-cased text in which a control character stands before each name, number and unit."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), "[\x01-\x03]", " ")
     text = F.regexp_replace(text, r"[.,:](?<=\p{N}.)(?=\p{N})", "")  # 3.5 and 1,000 are one number
-    text = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{L}\p{N},;:]\s)(\p{Lu}\p{Ll}+)", NAME + "$1")
+    text = F.regexp_replace(text, names, NAME + "$1")
     text = F.regexp_replace(F.lower(text), r"(\p{N}+)", f" {NUMBER}$1 ")
     return F.regexp_replace(text, rf"(?<=\p{{N}}\s{{1,2}})({'|'.join(UNITS)})(?!\p{{L}})", UNIT + "$1")
 
@@ -84,13 +94,15 @@ def covered_words(starts: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))))
 
 
-def placed_windows(texts: DataFrame, key: str, at: str, value: str, form: Callable[[Column], Column] = template_words) -> DataFrame:
+def placed_windows(
+    texts: DataFrame, key: str, at: str, value: str, form: Callable[[Column], Column] = template_words, names: str = ANY_NAME
+) -> DataFrame:
     """One row per window of each text: its hash ``window``, its position, its marked words and the text's length in words."""
     content = lambda values, hashes: windows(hashes, lambda i: F.struct(
         i.alias(at), window_hash(hashes, i).alias("window"),
         F.array(*[values[i + j] for j in range(WINDOW_WORDS)]).alias(value), F.size(hashes).alias("text_words"),
     ))
-    each = let(marked_text(F.col("text")), lambda marked: let(
+    each = let(marked_text(F.col("text"), names), lambda marked: let(
         words(marked), lambda values: let(word_hashes(form(marked)), lambda hashes: content(values, hashes))
     ))
     return texts.select(key, F.inline(each))
@@ -101,15 +113,23 @@ def is_placeholder(word: Column) -> Column:
 
 
 def template_windows(benchmark: DataFrame) -> DataFrame:
-    """The questions' template windows; ``telling`` are those with enough literal words."""
+    """The questions' template windows; ``telling`` are those with enough literal words.
+
+    A capitalised word at the start of a sentence may be a name or not ("Tom has",
+    "Trains leave"), so windows with such a word are given in both readings;
+    ``named`` is the one in which it is a name, as in the documents' templates.
+    """
     literal = F.size(F.filter("item_value", lambda w: ~is_placeholder(w)))
-    return placed_windows(benchmark, "item_id", "item_at", "item_value").withColumn("telling", literal >= MIN_LITERAL_WORDS)
+    read = lambda names: placed_windows(benchmark, "item_id", "item_at", "item_value", names=names).withColumn("named", F.lit(names == ANY_NAME))
+    both = read(ANY_NAME).union(read(INNER_NAME)).groupBy("item_id", "item_at", "window", "item_value", "text_words").agg(F.max("named").alias("named"))
+    return both.withColumn("telling", literal >= MIN_LITERAL_WORDS)
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """The questions' plain windows (``copied``) and telling template windows; ``beyond`` counts the words that lie in none of these."""
     telling = template_windows(benchmark).where("telling")
-    reach = telling.groupBy("item_id", "text_words").agg(covered_words(F.collect_set("item_at")).alias("reach"))
+    named_starts = F.collect_set(F.when(F.col("named"), F.col("item_at")))
+    reach = telling.groupBy("item_id", "text_words").agg(covered_words(named_starts).alias("reach"))
     telling = telling.join(reach, ["item_id", "text_words"]).withColumn("beyond", F.col("text_words") - F.col("reach"))
     plain = placed_windows(benchmark, "item_id", "item_at", "item_value", plain_words).withColumn("beyond", F.lit(0))
     columns = ("item_id", "item_at", "window", "text_words", "beyond")

@@ -64,3 +64,17 @@ def test_finds_copies_of_questions_full_of_numbers_and_names(spark):
     ]
     texts = [*questions, questions[1].lower(), "Question: " + questions[2], "Compute 3 + 4 - 15 * 6 and give the result", "1 + 4 - 5 * 3 - 9"]
     assert found_pairs(spark, questions, texts) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 1), (5, 2), (6, 0)]
+
+
+def test_finds_new_names_at_sentence_starts(spark):
+    questions = [
+        "Tom has 5 apples. Tom eats 2 apples. How many apples does Tom have left?",
+        "Tom has 5 apples. Ben has 3 apples. Eva has 2 apples. How many apples do they have together?",
+        "Who was king of France?", "Trains leave the old station every 20 minutes. How many trains leave it in 3 hours?",
+    ]
+    texts = [
+        questions[0].replace("Tom", "Anna"), questions[1].replace("Tom", "Ida").replace("Ben", "Max").replace("Eva", "Lea"),
+        "Louis was king of France.", "we know that t" + questions[3][1:].replace("20", "15"),
+        questions[0].replace("Tom has", "Anna has").replace("Tom eats", "Max eats").replace("does Tom", "does Lea"),
+    ]
+    assert found_pairs(spark, questions, texts) == [(0, 0), (1, 1), (3, 3)]
