@@ -7,7 +7,10 @@ Neighbouring windows mostly share their anchor and travel as one block of text.
 
 Blocks that occur twice as a whole are settled by counting their hashes, however
 many copies there are, and no text moves. Only for blocks whose anchor also occurs in a
-different block is one copy of the text sent and searched window by window.
+different block is one copy of the text sent and searched window by window. An
+anchor with very many different blocks, such as the edge of a passage that many
+documents quote, would be too much for one task: there the hashes of the windows
+are counted over all tasks.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from panelspark.sources.sinks import write_parquet
 
 LENGTH = 200
 STRETCH = 2**20
-# Blocks of text that one task compares at a time, on average.
+# Blocks of text that one task compares at a time, on average. Anchors with more different blocks are not compared in one task.
 BLOCKS_PER_GROUP = 8_000
+# Tables of up to so many window hashes are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,6 +92,31 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def counted_ranges(blocks: DataFrame, length: int) -> DataFrame:
+    """Ranges of the repeated windows in ``blocks`` (``key``, ``at``, ``copies``, ``part``) that have no copy as a whole.
+
+    No task needs all blocks of an anchor: equal hashes are combined before they are sent.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.frombuffer(p.as_py(), np.uint8) for p in batch["part"]]
+            if parts:
+                sizes = np.array([len(p) - length + 1 for p in parts])
+                longest = max(map(len, parts))
+                first, second = (np.concatenate([r.hashes(p, length) for p in parts]).view(np.int64) for r in (Rolling(2, longest + 1), Rolling(3, longest + 1)))
+                offsets = np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                key, at, copies = (np.repeat(batch[c].to_numpy(), sizes) for c in ("key", "at", "copies"))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, at + offsets, copies, first, second)], ["key", "start", "copies", "first", "second"])
+
+    windows = blocks.select("key", "at", "copies", "part").mapInArrow(hashed, "key long, start long, copies long, first long, second long")
+    repeated = windows.groupBy("first", "second").agg(F.count("*").alias("n")).where("n > 1").select("first", "second")
+    repeated = write_parquet(repeated, output_path(blocks.sparkSession, "repeated_windows"))
+    repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
+    # Windows are hashed a second time here: that takes less than storing them all.
+    return windows.where("copies = 1").join(repeated, ["first", "second"]).select("key", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``key``, ``start``, ``end``) that strings repeated anywhere in ``texts`` cover; they may overlap.
 
@@ -118,11 +148,20 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     several = blocks.where("mixed").join(kinds.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
     settled = blocks.where("not mixed").unionByName(several.select(*blocks.columns)).select("key", F.col("at").alias("start"), end.alias("end"))
 
-    groups = max(1, kinds.count() // BLOCKS_PER_GROUP)
-    wanted = kinds.groupBy("key").agg(F.collect_list(F.struct("at", end.alias("end"), "anchor", "copies")).alias("parts"))
+    crowded = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BLOCKS_PER_GROUP).select("anchor")
+    crowded = write_parquet(crowded, output_path(spark, "crowded_anchors"))
     # Positions count from 1 in SQL.
     piece = lambda p: F.struct(p.at.alias("at"), p.copies.alias("copies"), p.anchor.alias("anchor"), F.substring(F.col("data"), p.at + 1, p.end - p.at).alias("part"))
-    sent = texts.join(wanted, "key").select("key", F.inline(F.transform("parts", piece))).withColumn("bucket", F.pmod("anchor", F.lit(groups)))
+
+    def with_text(kinds: DataFrame) -> DataFrame:
+        wanted = kinds.groupBy("key").agg(F.collect_list(F.struct("at", end.alias("end"), "anchor", "copies")).alias("parts"))
+        return texts.join(wanted, "key").select("key", F.inline(F.transform("parts", piece)))
+
+    if not crowded.isEmpty():
+        settled = settled.union(counted_ranges(with_text(kinds.join(F.broadcast(crowded), "anchor", "left_semi")), length))
+        kinds = kinds.join(F.broadcast(crowded), "anchor", "left_anti")
+    groups = max(1, kinds.count() // BLOCKS_PER_GROUP)
+    sent = with_text(kinds).withColumn("bucket", F.pmod("anchor", F.lit(groups)))
 
     def search(group: pa.Table) -> pa.Table:
         parts = [p.as_py() for p in group["part"]]

@@ -40,6 +40,27 @@ def test_equals_plain_search(spark, monkeypatch, length, stretch):
     assert [found[i] for i in range(len(texts))] == plain_result(texts, length)
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_no_task_compares_all_surroundings_of_a_common_passage(spark, monkeypatch, broadcast_rows):
+    search = repeated_text.repeated_windows
+
+    def bounded(texts, *options):
+        assert len(texts) <= 200
+        return search(texts, *options)
+
+    monkeypatch.setattr(repeated_text, "repeated_windows", bounded)
+    monkeypatch.setattr(repeated_text, "BLOCKS_PER_GROUP", 50)
+    monkeypatch.setattr(repeated_text, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefghij klmno") for _ in range(n))
+    passage = text(70)
+    texts = [text(40) + passage + text(40) for _ in range(400)]
+    texts += [texts[0], texts[1][:60], text(100)]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, bytes(r.kept), [tuple(s) for s in r.removed]) for r in repeated_text.remove_repeated_text(rows, 20).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_result(texts, 20)
+
+
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_text.remove_repeated_text(rows).count() == 0
