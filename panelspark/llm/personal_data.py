@@ -196,27 +196,36 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, in
     """Personal data of each text: all pattern matches, and tagged words that touch none of them."""
     runs = [(i, run) for i, text in enumerate(texts) for run in word_runs(text)]
     slots = [np.array(feature_slots([texts[i][a:b] for a, b in run])) for i, run in runs]
-    tagged: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    tagged: list[list[tuple[int, int, int, bool]]] = [[] for _ in texts]
     for (i, run), tags in zip(runs, best_tags(slots, tagger) if runs else [], strict=True):
         for at, ((start, end), tag) in enumerate(zip(run, tags.tolist(), strict=True)):
-            if tag and at and tags[at - 1] == tag:
-                tagged[i][-1] = (tag - 1, tagged[i][-1][1], end)
-            elif tag:
-                tagged[i].append((tag - 1, start, end))
+            if tag:
+                tagged[i].append((tag - 1, start, end, at > 0 and bool(tags[at - 1] == tag)))
     return [merge_spans(text, pattern_spans(text), more) for text, more in zip(texts, tagged, strict=True)]
 
 
-def merge_spans(text: str, fixed: list[tuple[int, int, int]], more: list[tuple[int, int, int]]) -> list[tuple[str, int, int, bool]]:
-    """Pattern matches plus the tagged spans that overlap none, without the signs around them; by kind and position."""
+def merge_spans(text: str, fixed: list[tuple[int, int, int]], words: list[tuple[int, int, int, bool]]) -> list[tuple[str, int, int, bool]]:
+    """Pattern matches plus the tagged words that overlap none, by kind and position.
+
+    The last value of a word says whether it continues the word before it; such
+    words form one span. The signs around a span are left out.
+    """
     taken = sorted((a, b) for _, a, b in fixed)
-    spans = [(kind, a, b, True) for kind, a, b in fixed]
-    at, reach = 0, 0
-    for kind, a, b in more:
+    more: list[tuple[int, int, int]] = []
+    at, reach, free = 0, 0, False
+    for kind, a, b, continues in words:
         while at < len(taken) and taken[at][0] < b:
             reach, at = max(reach, taken[at][1]), at + 1
+        continues, free = continues and free, reach <= a
+        if free and continues:
+            more[-1] = (kind, more[-1][1], b)
+        elif free:
+            more.append((kind, a, b))
+    spans = [(kind, a, b, True) for kind, a, b in fixed]
+    for kind, a, b in more:
         word = text[a:b]
         a, b = a + len(word) - len(word.lstrip(".,;:!?<>[]\"'")), b - len(word) + len(word.rstrip(".,;:!?<>[]\"'"))
-        if reach <= a < b:
+        if a < b:
             spans.append((kind, a, b, False))
     return [(KINDS[kind], a, b, fixed) for kind, a, b, fixed in sorted(spans)]
 

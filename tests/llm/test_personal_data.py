@@ -43,6 +43,17 @@ def test_tagger_finds_unseen_forms_and_leaves_numbers_alone(tagger):
         assert found(clean) == []
 
 
+def test_tagged_words_beside_pattern_matches_stay(tagger):
+    features = np.zeros_like(tagger.features)
+    features[:, 1 + pii.KINDS.index("phone")] = 1
+    all_phone = pii.Tagger(features, np.zeros_like(tagger.steps))
+    found = lambda text: [(kind, text[a:b], fixed) for kind, a, b, fixed in pii.find_spans([text], all_phone)[0]]
+    assert found("555-010-4477 +44 20 7946 0018") == [("phone", "555-010-4477", False), ("phone", "+44 20 7946 0018", True)]
+    assert found("(555) 010-2231, <10.0.0.1>:80 020 7946 0958.") == [
+        ("ip", "10.0.0.1", True), ("phone", "(555) 010-2231", False), ("phone", "020 7946 0958", False)
+    ]
+
+
 def test_decoding_equals_trying_all_tags(tagger):
     rng = np.random.default_rng(1)
     runs = [rng.integers(0, pii.SLOTS, (n, 5)) for n in (1, 4, 2, 5, 4, 1)]
