@@ -5,11 +5,11 @@ documents meet in at least ``T`` of these lists. Most lists are short, and few
 documents share long ones only; so a search merges a document's short lists and
 looks the candidates up in its long lists by binary search (DivideSkip).
 
-Three steps keep the lists small. Documents with too many shingles of their own
-cannot have a partner and leave first, which needs a sample of the shingles
-only. Equal sets count as one. Then every list's documents are compared with one
-of them, which joins large families of near copies; only lists that still hold
-documents of different families are searched.
+Equal sets count as one. Documents with too many shingles of their own cannot
+have a partner and leave first, which needs a sample of the shingles only. The
+documents of a short list are sent to the one among them with the smallest hash.
+Near copies thus meet in few places, and each place is searched by a task of its
+own, or by several if it is large.
 """
 
 from __future__ import annotations
@@ -107,9 +107,11 @@ def shared_in_sample(signed: DataFrame) -> DataFrame:
             common = np.diff(np.append(starts, len(hashes))) > 1
             settled = owner[np.repeat(common, np.diff(np.append(starts, len(hashes))))]
             hashes, owner = hashes[starts], np.where(common, 0, owner[starts])
-            # Settled shingles are dealt out by owner, since thousands of sets may hold the same one.
-            hashes, owner = np.concatenate((hashes, np.zeros(len(settled), np.uint64))), np.concatenate((owner, settled))
-            part = np.where(hashes > 0, hashes, owner.view(np.uint64)) % parts
+            # Settled shingles are dealt out by owner, since thousands of sets may hold the same one. They are marked by a zero; of the
+            # others, 32 bits suffice, as mistaking two shingles for one can only keep a document.
+            part = np.concatenate((hashes, settled.view(np.uint64))) % parts
+            hashes = np.concatenate(((hashes >> np.uint64(16)).astype(np.uint32) | np.uint32(1), np.zeros(len(settled), np.uint32)))
+            owner = np.concatenate((owner, settled))
             order = np.argsort(part, kind="stable")
             starts = runs(part[order])
             cut = lambda values: [v.tobytes() for v in np.split(values[order], starts[1:])] if len(starts) else []
@@ -118,7 +120,7 @@ def shared_in_sample(signed: DataFrame) -> DataFrame:
             )
 
     def count(group: pa.Table) -> pa.Table:
-        hashes, owner = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("hashes", np.uint64), ("owners", np.int64)))
+        hashes, owner = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("hashes", np.uint32), ("owners", np.int64)))
         order = np.lexsort((owner, hashes))
         hashes, owner = hashes[order], owner[order]
         starts = runs(hashes)
@@ -187,25 +189,11 @@ def similar(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:
     return 100 * both >= min_percent * (len(a) + len(b) - both)
 
 
-def links_to_one(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links between each list's documents and one of them, the same for most lists of a family."""
-    hubs = lists.groupBy("shingle").agg(F.min_by(F.struct("id", "n"), F.xxhash64("id")).alias("hub"))
-    near = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * min_percent
-    pairs = lists.join(hubs, "shingle").where(near & (F.col("id") != F.col("hub.id"))).select("id", F.col("hub.id").alias("other")).distinct()
+def search_lists(shingles: list[np.ndarray], family: np.ndarray, asked: np.ndarray | None, min_percent: int) -> list[tuple[int, int]]:
+    """Links that join different families, by position; families that a link joins count as one from then on.
 
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similar(*(np.frombuffer(s.as_py(), np.uint64) for s in pair), min_percent) for pair in zip(left, right, strict=True)], pa.bool_())
-
-    both = pairs.join(sets.select("id", F.col("shingles").alias("left")), "id").join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("right")), "other")
-    return both.where(linked("left", "right")).select("id", "other")
-
-
-def search_lists(shingles: list[np.ndarray], family: np.ndarray, asked: np.ndarray, min_percent: int) -> list[tuple[int, int]]:
-    """Links that join different families, by position. Documents are searched for among those on the other side of ``asked``.
-
-    If all are ``asked``, each is searched for among those before it. ``family``
-    numbers the families from 0; families that a link joins count as one from then on.
+    The documents that are ``asked`` are searched for among the others. Without
+    ``asked``, each is searched for among those before it.
     """
     sizes = np.array([len(s) for s in shingles])
     values = np.concatenate(shingles)
@@ -216,11 +204,10 @@ def search_lists(shingles: list[np.ndarray], family: np.ndarray, asked: np.ndarr
     list_of = np.empty(len(values), np.int64)
     list_of[order] = np.repeat(np.arange(len(starts)), lengths)
     first = np.cumsum(sizes) - sizes
-    within, links, everyone = asked.all(), [], np.arange(len(sizes))
-    family = family.copy()
-    for i in np.flatnonzero(asked).tolist():
+    links, everyone, family = [], np.arange(len(sizes)), family.copy()
+    for i in (everyone if asked is None else np.flatnonzero(asked)).tolist():
         partners = (family != family[i]) & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * min_percent)
-        partners &= everyone < i if within else ~asked
+        partners &= everyone < i if asked is None else ~asked
         if not partners.any():
             continue
         lists = list_of[first[i] : first[i] + sizes[i]]
@@ -247,35 +234,52 @@ def search_lists(shingles: list[np.ndarray], family: np.ndarray, asked: np.ndarr
     return links
 
 
-def links_between_families(lists: DataFrame, sets: DataFrame, families: DataFrame, min_percent: int) -> DataFrame:
-    """Links between documents of different families that share a short list.
+def meeting_places(lists: DataFrame) -> DataFrame:
+    """Sends the documents of each short list to one of them, the ``hub``. Returns ``hub``, ``id``, ``n`` and the ``size`` of the place."""
+    hubs = lists.groupBy("shingle").agg(F.min_by("id", F.xxhash64("id")).alias("hub"), F.count("*").alias("length")).where("length > 1")
+    members = lists.join(hubs, "shingle").select("hub", "id", "n").distinct()
+    return members.join(members.groupBy("hub").agg(F.sum("n").alias("size")), "hub")
+
+
+def similar_to_hub(places: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Adds to large places' documents whether they are linked to the hub; a hub is linked to itself."""
 
-    Lists with the same documents are searched once. A long list is split into
-    blocks, and every two blocks meet in a task of their own.
+    @F.arrow_udf("boolean")
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([similar(*(np.frombuffer(s.as_py(), np.uint64) for s in pair), min_percent) for pair in zip(left, right, strict=True)], pa.bool_())
+
+    both = places.join(sets.select("id", "shingles"), "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+    return both.select("hub", "id", "n", linked("shingles", "hub_shingles").alias("near"))
+
+
+def links_in_places(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between documents that share a short list, enough of them to connect all that are similar.
+
+    A large place is split into blocks. Documents linked to its hub are connected
+    already, so their blocks only meet those of the others, not each other.
     """
-    lists = lists.join(families.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("family", F.coalesce("component", "id"))
-    described = lists.groupBy("shingle").agg(
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"), F.count("*").alias("length"), F.sum("n").alias("size"),
-        F.min("family").alias("least"), F.max("family").alias("most"),
-    )
-    described = described.where("least < most").groupBy("members", "length").agg(
-        F.min("shingle").alias("shingle"), F.min(F.floor(F.col("size") / SEARCHED_TOGETHER) + 1).alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks"))
-    members = lists.join(described.select("shingle", "blocks"), "shingle").select("shingle", "id", "family", "blocks", block.alias("block"))
-    met = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    met = met.select("shingle", "id", "family", "block", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"))
+    places = meeting_places(lists).checkpoint()
+    large = F.col("size") > SEARCHED_TOGETHER
+    near = similar_to_hub(places.where(large), sets, min_percent).checkpoint()
+    members = places.where(~large).select("hub", "id", "n", F.lit(False).alias("near")).union(near)
+    share = lambda near: F.ceil(F.sum(F.when(F.col("near") == near, F.col("n")).otherwise(0)) / SEARCHED_TOGETHER)
+    blocks = members.groupBy("hub").agg(share(False).alias("others"), share(True).alias("linked")).where("others > 0")
+    own = F.pmod(F.xxhash64("id", F.lit(1)), F.when(F.col("near"), F.col("linked")).otherwise(F.col("others"))) + F.when(F.col("near"), F.col("others")).otherwise(0)
+    meets = F.sequence(F.lit(0), F.when(F.col("near"), F.col("others")).otherwise(F.col("others") + F.col("linked")) - 1)
+    met = members.join(blocks, "hub").select("hub", "id", "near", own.alias("block"), F.explode(meets).alias("with"))
+    met = met.select("hub", "id", "near", "block", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"))
 
     def search(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
-        ids = group["id"].to_numpy()
-        family = np.unique(group["family"].to_numpy(), return_inverse=True)[1]
+        ids, one = group["id"].to_numpy(), group["a"][0].as_py()
+        family = np.where(group["near"].to_numpy(), -1, np.arange(len(ids)))
         shingles = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
-        links = search_lists(shingles, family, group["block"].to_numpy() == group["a"].to_numpy(), min_percent)
-        at = np.array(links, np.int64).reshape(-1, 2)
+        asked = None if one == group["b"][0].as_py() else group["block"].to_numpy() == one
+        at = np.array(search_lists(shingles, family, asked, min_percent), np.int64).reshape(-1, 2)
         return pa.table({"id": ids[at[:, 0]], "other": ids[at[:, 1]]})
 
-    return met.join(sets.select("id", "shingles"), "id").groupBy("shingle", "a", "b").applyInArrow(search, "id long, other long")
+    found = met.join(sets.select("id", "shingles"), "id").groupBy("hub", "a", "b").applyInArrow(search, "id long, other long")
+    return found.union(near.where("near").select("id", F.col("hub").alias("other")))
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -293,8 +297,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     signed = signatures(documents.select("doc_id", "text"), shingle_words).checkpoint()
     sets = likely_sets(documents, signed, shingle_words, min_percent).checkpoint()
     lists = short_lists(sets, min_percent).checkpoint()
-    links = links_to_one(lists, sets, min_percent).checkpoint()
-    links = links.union(links_between_families(lists, sets, connected_components(links), min_percent)).checkpoint()
+    links = links_in_places(lists, sets, min_percent)
     equal = signed.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
     groups = equal.join(connected_components(links), F.col("id") == F.col("node"), "left").where("rows > 1 or component is not null")
     named = groups.select("signature", F.coalesce("component", "id").alias("component"))

@@ -65,7 +65,7 @@ def test_searching_lists_equals_all_pairs():
     for trial in range(60):
         pool = rng.sample(range(10**9), 40)
         sets = [np.array(sorted(rng.sample(pool, rng.randint(25, 40))), np.uint64) for _ in range(12)]
-        asked = np.ones(12, bool) if trial % 2 else np.array([rng.random() < 0.5 for _ in range(12)])
+        asked = None if trial % 2 else np.array([rng.random() < 0.5 for _ in range(12)])
         start = np.array([rng.randrange(12) for _ in range(12)])
         join = lambda links: [frozenset(np.flatnonzero(merged(start, links) == f).tolist()) for f in sorted(set(merged(start, links).tolist()))]
 
@@ -75,7 +75,7 @@ def test_searching_lists_equals_all_pairs():
                 family[family == family[b]] = family[a]
             return family
 
-        every = [(a, b) for a in range(12) for b in range(12) if a != b and (asked.all() or asked[a] != asked[b]) and shingle_join.similar(sets[a], sets[b], 80)]
+        every = [(a, b) for a in range(12) for b in range(12) if a != b and (asked is None or asked[a] != asked[b]) and shingle_join.similar(sets[a], sets[b], 80)]
         links = shingle_join.search_lists(sets, start, asked, 80)
         assert set(links) <= set(every)
         assert set(join(links)) == set(join(every))
