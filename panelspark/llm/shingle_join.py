@@ -30,8 +30,8 @@ MIN_PERCENT = 80
 # Shingles with a hash below this one are counted first, for all documents: three in eight.
 SAMPLED_BELOW = np.uint64(3 << 61)
 # Sampled shingles that one task counts, and shingles whose lists one task searches, on average.
-COUNTED_TOGETHER = 3_000_000
-SEARCHED_TOGETHER = 3_000_000
+COUNTED_TOGETHER = 750_000
+SEARCHED_TOGETHER = 1_000_000
 # Tables of up to so many rows of one or two numbers are broadcast.
 BROADCAST_ROWS = 1_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
