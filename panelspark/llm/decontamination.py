@@ -177,6 +177,23 @@ def same_form(likely: DataFrame, documents: DataFrame, benchmark: DataFrame) ->
     return covered.join(consistent, ["doc_id", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text, as one id may stand on several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def contaminated_rows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The questions found, with the document's ``row_key`` as ``doc_id``."""
+    checkpoint_root(documents.sparkSession)
+    documents = documents.where("doc_id is not null").select(row_key().alias("doc_id"), "text")
+    benchmark = benchmark.where("item_id is not null").select("item_id", "text")
+    found = covered_items(documents, benchmark_windows(benchmark)).checkpoint()
+    copies = found.where("copied").select("doc_id", "item_id", "coverage", F.lit(1.0).alias("consistent"))
+    likely = found.where("not copied").select("doc_id", "item_id").join(copies, ["doc_id", "item_id"], "left_anti")
+    suspects = documents.join(sized(likely.select("doc_id").distinct()), "doc_id", "left_semi")
+    return copies.union(same_form(likely, suspects, benchmark).where(F.col("consistent") >= MIN_CONSISTENT))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain a benchmark question, word by word or re-parameterised.
 
@@ -188,22 +205,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Clean documents give no row. With new values, only questions that somewhere
     have three literal words among five can be found.
     Rows with a null id, empty texts and questions shorter than a window give
-    none either; repeated rows count once. Other columns are ignored.
+    none either; equal rows count once, and another text under the same id is
+    judged, and reported, on its own. Other columns are ignored.
     """
-    checkpoint_root(documents.sparkSession)
-    documents = documents.where("doc_id is not null").select("doc_id", "text")
-    benchmark = benchmark.where("item_id is not null").select("item_id", "text")
-    found = covered_items(documents, benchmark_windows(benchmark)).checkpoint()
-    copies = found.where("copied").select("doc_id", "item_id", "coverage", F.lit(1.0).alias("consistent"))
-    likely = found.where("not copied").select("doc_id", "item_id").join(copies, ["doc_id", "item_id"], "left_anti")
-    suspects = documents.join(sized(likely.select("doc_id").distinct()), "doc_id", "left_semi")
-    return copies.union(same_form(likely, suspects, benchmark).where(F.col("consistent") >= MIN_CONSISTENT))
+    found = contaminated_rows(documents, benchmark).withColumnRenamed("doc_id", "row").checkpoint()
+    rows = documents.where("doc_id is not null").select("doc_id", row_key().alias("row")).join(sized(found), "row")
+    return rows.distinct().select("doc_id", "item_id", "coverage", "consistent")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark question was found; rows without an id stay."""
-    found = contaminated(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    found = contaminated_rows(documents, benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return documents.withColumn("_row", F.when(F.col("doc_id").isNotNull(), row_key())).join(found, "_row", "left_anti").select(*documents.columns)
 
 
 def contaminated_table(spark: SparkSession, data_dir: str) -> DataFrame:

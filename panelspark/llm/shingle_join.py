@@ -140,13 +140,13 @@ def sized(table: DataFrame) -> DataFrame:
 
 
 def likely_sets(documents: DataFrame, signed: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The sets that may have a partner: smallest document ``id``, ``n`` and all ``shingles``, each set once."""
+    """The sets that may have a partner, each once: an ``id``, fixed once the table is stored, ``signature``, ``n`` and all ``shingles``."""
     own = F.col("n") - least_shared(F.col("n"), min_percent)
     distinct = signed.where("n > 0 and doc_id is not null").groupBy("signature").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first(F.octet_length("sampled") / 8).alias("counted")
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first(F.octet_length("sampled") / 8).alias("counted")
     )
     likely = distinct.join(shared_in_sample(signed), "signature", "left").where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= own)
-    likely = likely.select("signature", "id").checkpoint()
+    likely = likely.select("signature", "doc_id").checkpoint()
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -156,13 +156,10 @@ def likely_sets(documents: DataFrame, signed: DataFrame, shingle_words: int, min
     def sign(sets: pa.Array) -> pa.Array:
         return pa.array([signature(np.frombuffer(s.as_py(), np.uint64)) for s in sets], pa.int64())
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(sized(likely), "id")
-    sets = texts.select("id", "signature", shingles(F.col("text").cast("binary")).alias("shingles"))
+    sets = documents.select("doc_id", "text").join(sized(likely), "doc_id").select("signature", shingles(F.col("text").cast("binary")).alias("shingles"))
     # An id may stand on several texts; only the one with the right signature counts.
-    sets = sets.where(sign(F.col("shingles")) == F.col("signature"))
-    return sets.groupBy("id", "signature").agg(F.first("shingles").alias("shingles")).select(
-        "id", F.expr("bigint(octet_length(shingles) / 8)").alias("n"), "shingles"
-    )
+    sets = sets.where(sign(F.col("shingles")) == F.col("signature")).groupBy("signature").agg(F.first("shingles").alias("shingles"))
+    return sets.select(F.monotonically_increasing_id().alias("id"), "signature", F.expr("bigint(octet_length(shingles) / 8)").alias("n"), "shingles")
 
 
 def short_lists(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -299,9 +296,11 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     lists = short_lists(sets, min_percent).checkpoint()
     links = links_in_places(lists, sets, min_percent)
     equal = signed.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
-    groups = equal.join(connected_components(links), F.col("id") == F.col("node"), "left").where("rows > 1 or component is not null")
-    named = groups.select("signature", F.coalesce("component", "id").alias("component"))
-    return signed.join(named, "signature", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    linked = connected_components(links).join(sets.select(F.col("id").alias("node"), "signature"), "node").select("signature", "component")
+    groups = equal.join(linked, "signature", "left").where("rows > 1 or component is not null")
+    smallest = groups.groupBy("component").agg(F.min("id").alias("smallest"))
+    named = groups.join(smallest, "component", "left").select("signature", F.coalesce("smallest", "id").alias("smallest"))
+    return signed.join(named, "signature", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def similar_document_table(spark: SparkSession, data_dir: str) -> DataFrame:

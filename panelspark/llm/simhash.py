@@ -135,6 +135,18 @@ def close_pairs(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return sent.groupBy("bucket").applyInArrow(link, "id long, other long")
 
 
+def grouped_rows(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``group`` and ``component_id`` (the group's smallest ``doc_id``) of every row."""
+    checkpoint_root(documents.sparkSession)
+    prints = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    # Fingerprints name themselves while they are linked, since one id may stand on several texts.
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).withColumn("id", F.col("fingerprint")).checkpoint()
+    links = connected_components(close_pairs(nodes, max_distance))
+    named = nodes.join(links, nodes.id == links.node, "left").select("fingerprint", "smallest", F.coalesce("component", "id").alias("group"))
+    smallest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    return prints.join(named.drop("smallest").join(smallest, "group"), "fingerprint").select("doc_id", "text_hash", "fingerprint", "group", "component_id")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Groups documents whose fingerprints are linked, directly or through others.
 
@@ -145,21 +157,25 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     group too, and names no group itself: without another member,
     ``component_id`` is null. An empty table gives an empty table.
     """
-    checkpoint_root(documents.sparkSession)
-    prints = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).where("id is not null").checkpoint()
-    groups = connected_components(close_pairs(nodes, max_distance))
-    named = nodes.join(groups, nodes.id == groups.node, "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
-    )
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return grouped_rows(documents, shingle_words, max_distance).drop("text_hash", "group")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group, and rows without an id."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """Keeps one row of every near-duplicate group, one with the smallest id, and all rows without an id.
+
+    Rows are told apart by id and text: of two texts under one id, each stays if
+    it is the one that its group keeps. Of equal rows, one stays.
+    """
+    rows = grouped_rows(documents, shingle_words, max_distance).where("doc_id is not null")
+    rows = rows.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("copies")).checkpoint()
+    kept = rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash", "copies")).alias("kept")).select("kept.*")
+    kept_twice = kept.where("copies > 1").drop("copies")
+    once = documents.withColumn("_text_hash", F.xxhash64("text"))
+    named = lambda keys: keys.select("doc_id", F.col("text_hash").alias("_text_hash"))
+    key = ["doc_id", "_text_hash"]
+    dropped = rows.select("doc_id", "text_hash").join(kept.where("copies = 1"), ["doc_id", "text_hash"], "left_anti")
+    single = once.join(named(dropped), key, "left_anti")
+    return single.union(once.join(named(kept_twice), key, "left_semi").dropDuplicates(key)).select(*documents.columns)
 
 
 def near_duplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ RECORD_TYPE = "page_id long, url string, record_type string, refers_to long, pay
 # Records at most this far apart are fetched together, in requests of at most this size (or one record).
 GAP_BYTES = 64_000
 REQUEST_BYTES = 8_000_000
+# Packed bytes that one task reads back, on average.
+TASK_BYTES = 8_000_000
 # Payloads of at least so many bytes are stored once.
 MIN_REVISIT_BYTES = 0
 PAGE_URN = "urn:page:"
@@ -83,18 +85,20 @@ def with_first_copies(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYT
     ``page_id``, so a payload that a third of them share does not meet in one task.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    pages = pages.select("page_id", "url", payload.alias("payload"))
-    keys = pages.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", F.unhex(F.sha1("payload")).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
+    keys = pages.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest")
     first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
-    copies = keys.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(copies, "page_id", "left").withColumn("digest", F.unhex(F.sha1("payload")))
+    copies = keys.join(first, "digest").where("page_id > refers_to").distinct()
+    # One id may stand on several payloads, so copies are told by both.
+    return pages.join(copies, ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Writes one archive per partition into ``folder/archives`` and returns the index, stored in ``folder/index``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; a null ``html`` counts as
-    empty, other columns are ignored and every row gets a record. Only files of
+    empty, other columns are ignored and every row gets a record, also if ids are
+    repeated. Only files of
     finished tasks get into the index. What a lost task has written stays
     unused.
     """
@@ -168,7 +172,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if records:
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    places = index.select("file", "offset", "length")
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    places = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD_TYPE)
 
 

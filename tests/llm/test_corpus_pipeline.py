@@ -27,3 +27,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert out[202].text.endswith("mail [email]")
     assert out[203].n_tokens == 0
     assert len(struct.unpack(f"<{out[5].n_tokens}I", out[5].token_ids)) == out[5].n_tokens
+
+
+def test_repeated_ids_and_missing_labels(spark, tmp_path):
+    question = f"{story(300)} {QUESTION}"
+    rows = [(1, story(1)), (5, story(1)), (5, story(2)), (6, story(3)), (6, story(3)), (7, question), (7, story(4)), (8, None), (8, None), (None, story(5)), (9, "x " * 300_000)]
+    documents = spark.createDataFrame([(i, t, "en", "s", 0, "extra") for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, fingerprint string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = documents
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == documents.columns
+        assert stage(spark, documents.limit(0), str(tmp_path)).count() == 0
+    found = sorted(((r.doc_id or 0, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, story(1)), (5, story(2)), (6, story(3)), (7, story(4)), (8, None), (0, story(5)), (9, "x " * 300_000)], key=str)

@@ -78,3 +78,9 @@ def test_finds_new_names_at_sentence_starts(spark):
         questions[0].replace("Tom has", "Anna has").replace("Tom eats", "Max eats").replace("does Tom", "does Lea"),
     ]
     assert found_pairs(spark, questions, texts) == [(0, 0), (1, 1), (3, 3)]
+
+
+def test_another_text_under_the_same_id_is_judged_on_its_own(spark, benchmark):
+    documents = spark.createDataFrame([(1, PLAIN), (1, FILLER), (2, PLAIN[:45]), (2, PLAIN[45:]), (3, QUESTION), (3, QUESTION)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(documents, benchmark).collect()) == [(1, 2), (3, 1)]
+    assert sorted(r.text for r in decontamination.without_benchmark(documents, benchmark).collect()) == sorted([FILLER, PLAIN[:45], PLAIN[45:]])

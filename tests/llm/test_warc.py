@@ -53,3 +53,14 @@ def test_no_id_and_no_pages(spark, tmp_path):
     assert warc.read_records(warc.write_archives(rows, f"{tmp_path}/one"), f"{tmp_path}/one").first().page_id is None
     rows = rows.limit(0)
     assert warc.read_records(warc.write_archives(rows, f"{tmp_path}/none"), f"{tmp_path}/none").count() == 0
+
+
+def test_one_id_on_several_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 300)  # read back by several tasks
+    pages = [(3, "a"), (7, "a"), (7, "b"), (7, "c"), (8, "b"), (8, "b")]
+    rows = spark.createDataFrame([(i, "u", t) for i, t in pages], "page_id long, url string, html string")
+    found = warc.read_records(warc.write_archives(rows, str(tmp_path)), str(tmp_path))
+    assert found.rdd.getNumPartitions() > 1
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in found.collect()) == [
+        (3, 0, b"a"), (7, 0, b"b"), (7, 0, b"c"), (7, 3, b""), (8, 7, b""), (8, 7, b"")
+    ]
