@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is
 written as Parquet and read again as the next stage's ``docs``, so a failure
 costs one stage at most. Every stage but the last returns the columns of
 ``documents``. ``run`` applies all stages to the ``documents`` table.
+
+Every stage takes null, empty and very long texts, repeated rows, extra columns
+and empty tables. Rows are told apart by id and text, so a text is never lost
+because another one has its id; of equal rows, one stays. Rows without an id are
+kept and prepared like all others.
 """
 
 from __future__ import annotations
@@ -17,8 +22,10 @@ from panelspark.sources.sinks import write_parquet
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Documents that the toxicity classifier does not reject; all of them if the labels do not tell toxic from clean texts."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    if not model.weights.any():
+        return docs
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
