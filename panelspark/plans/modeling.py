@@ -18,6 +18,9 @@ from panelspark.models.boosting import BoostParams, FoldBooster, fold_prediction
 from panelspark.models.concurrent import run_concurrently
 from panelspark.models.forest import forest_walk_forward
 from panelspark.models.network import FoldNetwork, NetworkParams, network_predictions
+from panelspark.models.registry import (
+    BESTFIRST_PARAMS, DEPTHWISE_L2_PARAMS, GBM_PARAMS, LINEAR_MODELS, N_TREES, NETWORK_HIDDEN, NETWORK_MAX_STEPS,
+)
 from panelspark.operators.quantiles import group_edges
 from panelspark.plans.common import OPTION_FEATURES, complete_option_panel, option_panel, table
 from panelspark.session import output_path
@@ -26,9 +29,6 @@ from panelspark.sources.tables import table_path
 
 # Walk-forward settings of the option study.
 N_SPLITS = 8
-PENALTY = 0.001
-ENET_L1_RATIO = 0.5
-N_COMPONENTS = 5
 # Settings of the stand-alone fold tables.
 EXPANDING_SPLITS = 5
 EXPANDING_TEST_SIZE = 12
@@ -113,22 +113,22 @@ def _linear_walk_forward(spark: SparkSession, data_dir: str, fit: Callable) -> D
 
 def lasso_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward lasso (penalty 0.001 on standardised features) predictions of option returns."""
-    return _linear_walk_forward(spark, data_dir, lambda m: linear.elastic_net(m, PENALTY, 1.0))
+    return _linear_walk_forward(spark, data_dir, LINEAR_MODELS["lasso"])
 
 
 def elastic_net_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward elastic-net (penalty 0.001, L1 ratio 0.5) predictions of option returns."""
-    return _linear_walk_forward(spark, data_dir, lambda m: linear.elastic_net(m, PENALTY, ENET_L1_RATIO))
+    return _linear_walk_forward(spark, data_dir, LINEAR_MODELS["elastic_net"])
 
 
 def pcr_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward principal-component regression (five components) predictions of option returns."""
-    return _linear_walk_forward(spark, data_dir, lambda m: linear.principal_component_regression(m, N_COMPONENTS))
+    return _linear_walk_forward(spark, data_dir, LINEAR_MODELS["pcr"])
 
 
 def pls_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward partial least squares (five components) predictions of option returns."""
-    return _linear_walk_forward(spark, data_dir, lambda m: linear.partial_least_squares(m, N_COMPONENTS))
+    return _linear_walk_forward(spark, data_dir, LINEAR_MODELS["pls"])
 
 
 def standard_scale_in_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,12 +215,6 @@ SELECT CAST(te.fold AS INTEGER) AS fold, te.option_id, te.date, coalesce(iv, m_i
 FROM te JOIN m USING (fold)"""
 
 
-# Boosting settings of the option study.
-GBM_PARAMS = dict(n_rounds=100, learning_rate=0.1, max_depth=3, reg_lambda=0.0, min_child_rows=1)
-DEPTHWISE_L2_PARAMS = dict(n_rounds=100, learning_rate=0.1, max_depth=6, reg_lambda=1.0, min_child_rows=1)
-BESTFIRST_PARAMS = dict(n_rounds=100, learning_rate=0.1, max_depth=None, max_leaves=31, reg_lambda=0.0, min_child_rows=20)
-
-
 def positioned_panel(wf: "WalkForward") -> DataFrame:
     """The complete panel with each month's position and the target as ``y``."""
     pos = wf.spark.createDataFrame([(p, i) for i, p in enumerate(wf.periods)], "date date, pos int")
@@ -258,11 +252,6 @@ def leafwise_boosting_walk_forward(spark: SparkSession, data_dir: str) -> DataFr
     return _boosted_walk_forward(spark, data_dir, BESTFIRST_PARAMS)
 
 
-N_TREES = 100
-NETWORK_HIDDEN = (64, 32)
-NETWORK_MAX_STEPS = 500
-
-
 def random_forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward random forest: 100 bootstrap trees, all features at each split, grown to full depth."""
     wf = WalkForward(spark, data_dir)

@@ -20,10 +20,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+# Texts keep their blanks, quotes and line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Writes a result table as CSV with a header (the format research users exchange)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    """Writes a result table as CSV with a header (the format research users exchange) and returns it as read back, unchanged."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    # An empty text is quoted and a null is not; without a null value of its own, the reader would take both for nulls.
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS, multiLine=True, emptyValue="", nullValue="\0").csv(path)
 
 
 def write_ordered_panel(df: DataFrame, path: str, entity: str, time: str, order: str = "entity", files: int | None = None) -> DataFrame:

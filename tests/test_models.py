@@ -91,7 +91,10 @@ def test_tree_shap_equals_brute_force_shapley(spark, panel):
     m = len(x)
     for t in models[1]:
         feat, _, left, right, value, thr, cover = t.arrays()
-        phi = shapley.tree_shap_row(x, feat, thr, left, right, value, cover)
+        leaves = shapley.Leaves(shapley.node_arrays(t), m)
+        both, prediction = leaves.attributions(np.vstack([x, -x]))
+        phi = both[0]
+        np.testing.assert_allclose(prediction, predict_values(np.vstack([x, -x]), t), atol=1e-12)
         brute = np.zeros(m)
         for i in range(m):
             others = [j for j in range(m) if j != i]
@@ -101,30 +104,37 @@ def test_tree_shap_equals_brute_force_shapley(spark, panel):
                     brute[i] += w * (_cond_expectation(x, set(s) | {i}, feat, thr, left, right, value, cover)
                                      - _cond_expectation(x, set(s), feat, thr, left, right, value, cover))
         np.testing.assert_allclose(phi, brute, atol=1e-12)
-        expected = shapley.tree_expected_value(value, cover, feat)
-        assert math.isclose(expected + phi.sum(), predict_values(x[None, :], t)[0], abs_tol=1e-12)
+        assert math.isclose(leaves.expected + phi.sum(), predict_values(x[None, :], t)[0], abs_tol=1e-12)
 
 
-def test_kernel_shap_exact_for_nonlinear_model():
+def exact_attributions(x, predict, background):
+    """Shapley values of one row by all coalitions."""
+    m = len(x)
+
+    def v(s):
+        mixed = background.copy()
+        mixed[:, list(s)] = x[list(s)]
+        return predict(mixed).mean()
+
+    weight = lambda k: math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m)
+    return np.array([
+        sum(weight(k) * (v({*s, i}) - v(s)) for k in range(m) for s in itertools.combinations([j for j in range(m) if j != i], k))
+        for i in range(m)
+    ])
+
+
+def test_sampled_attributions_are_close_to_exact_ones():
     rng = np.random.default_rng(5)
-    background = rng.normal(size=(7, 4))
-    x = rng.normal(size=(2, 4))
-    predict = lambda z: z[:, 0] * z[:, 1] + np.sin(z[:, 2]) + 0.3 * z[:, 3]
-    z, w = shapley._coalitions(4, 11, 0, 0)
-    phi, base = shapley.kernel_shap_rows(x, predict, background, z, w)
-    for r in range(len(x)):
-        def v(s):
-            synth = background.copy()
-            synth[:, list(s)] = x[r, list(s)]
-            return predict(synth).mean()
-        for i in range(4):
-            others = [j for j in range(4) if j != i]
-            exact = sum(
-                math.factorial(k) * math.factorial(3 - k) / 24 * (v(set(s) | {i}) - v(set(s)))
-                for k in range(4) for s in itertools.combinations(others, k)
-            )
-            assert math.isclose(phi[r, i], exact, abs_tol=1e-10)
-        assert math.isclose(base + phi[r].sum(), predict(x[r : r + 1])[0], abs_tol=1e-10)
+    background, x = rng.normal(size=(40, 5)), rng.normal(size=(6, 5))
+    params = init_weights([5, 16, 8, 1], 3)
+    for predict in (lambda z: forward(params, z), lambda z: z[:, 0] * z[:, 1] + np.sin(z[:, 2]) + 0.3 * z[:, 3]):
+        phi = shapley.sampled_attributions(x, predict, background)
+        exact = np.array([exact_attributions(row, predict, background) for row in x])
+        assert np.abs(phi - exact).max() < 0.05 * np.abs(exact).max()
+        np.testing.assert_allclose(predict(background).mean() + phi.sum(axis=1), predict(x), atol=1e-9)
+    coef = rng.normal(size=5)
+    phi = shapley.sampled_attributions(x, lambda z: z @ coef, background)
+    np.testing.assert_allclose(phi, coef * (x - background.mean(axis=0)), atol=1e-9)
 
 
 def test_network_learns_and_does_not_depend_on_partitions(spark, panel):
