@@ -260,7 +260,11 @@ def up_quintile_series(up: DataFrame) -> DataFrame:
 
 def up_quintile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean next-quarter return of each UP quintile, annualised, with Sharpe ratio and a monotonicity flag."""
-    series = up_quintile_series(stored_up_panel(spark, data_dir))
+    return up_quintile_profile_frame(up_quintile_series(stored_up_panel(spark, data_dir)))
+
+
+def up_quintile_profile_frame(series: DataFrame) -> DataFrame:
+    """The profile of a table with each quintile's quarterly return."""
     prof = series.groupBy("quintile").agg(
         F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("std_return"), F.count("*").cast("int").alias("n_quarters")
     )
@@ -364,11 +368,13 @@ def unobserved_performance_study(spark: SparkSession, data_dir: str) -> DataFram
     up = write_parquet(up_panel(spark, data_dir), output_path(spark, "study_up_panel"))
     fq = factors_quarterly_frame(spark, data_dir)
     ls = write_parquet(up_long_short_frame(up), output_path(spark, "study_long_short"))
+    quintiles = write_parquet(up_quintile_series(up), output_path(spark, "study_quintiles"))
     results = {
         "up_panel": up,
         "long_short": ls,
         "alpha": write_parquet(up_alpha_frame(ls, fq), output_path(spark, "study_alpha")),
-        "quintile_series": write_parquet(up_quintile_series(up), output_path(spark, "study_quintiles")),
+        "quintile_series": quintiles,
+        "quintile_profile": write_parquet(up_quintile_profile_frame(quintiles), output_path(spark, "study_profile")),
         "persistence": write_parquet(up_persistence_frame(up), output_path(spark, "study_persistence")),
     }
     rows = [(name, df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else "", df.count()) for name, df in results.items()]

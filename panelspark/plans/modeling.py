@@ -16,12 +16,12 @@ from panelspark.models import folds as fl
 from panelspark.models import linear
 from panelspark.models.boosting import BoostParams, FoldBooster, fold_predictions
 from panelspark.models.concurrent import run_concurrently
+from panelspark.models.fold_medians import fold_medians
 from panelspark.models.forest import forest_walk_forward
 from panelspark.models.network import FoldNetwork, NetworkParams, network_predictions
 from panelspark.models.registry import (
     BESTFIRST_PARAMS, DEPTHWISE_L2_PARAMS, GBM_PARAMS, LINEAR_MODELS, N_TREES, NETWORK_HIDDEN, NETWORK_MAX_STEPS,
 )
-from panelspark.operators.quantiles import group_edges
 from panelspark.plans.common import OPTION_FEATURES, complete_option_panel, option_panel, table
 from panelspark.session import output_path
 from panelspark.sources.sinks import write_parquet
@@ -161,13 +161,12 @@ def training_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = option_panel(spark, data_dir).where(F.col("ret").isNotNull())
     periods = fl.distinct_periods(panel)
     folds = fl.equal_folds(periods, N_SPLITS)
-    train = panel.join(F.broadcast(fl.train_months(spark, folds, periods)), ["date"], "inner")
-    long = train.select("fold", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).alias("x")) for c in IMPUTED_FEATURES
-    ])).alias("v")).select("fold", "v.feature", "v.x")
-    med = group_edges(long, ["fold", "feature"], "x", [0.5], "_m")
-    wide = med.groupBy("fold").pivot("feature", IMPUTED_FEATURES).agg(F.first(F.col("_m")[0]))
-    wide = wide.select("fold", *[F.col(c).alias(f"_med_{c}") for c in IMPUTED_FEATURES])
+    index = {p: i for i, p in enumerate(periods)}
+    positions = spark.createDataFrame([(p, i) for p, i in index.items()], "date date, pos int")
+    spans = {f.fold: (index[f.train_start], index[f.train_end] + 1) for f in folds}
+    medians = fold_medians(panel.join(F.broadcast(positions), "date"), IMPUTED_FEATURES, spans)
+    rows = [(fold, *[None if np.isnan(m) else float(m) for m in values]) for fold, values in medians.items()]
+    wide = F.broadcast(spark.createDataFrame(rows, ", ".join(["fold int", *[f"_med_{c} double" for c in IMPUTED_FEATURES]])))
     test = fl.with_test_fold(panel, spark, folds, periods).join(wide, ["fold"], "left")
     return test.select(
         "fold", "option_id", "date", *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in IMPUTED_FEATURES]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -26,6 +26,10 @@ from panelspark.sources.tables import TABLE_SCHEMAS
 
 QUOTE_COLUMNS = [f.name for f in TABLE_SCHEMAS["quotes_daily"].fields]
 COMMIT_SCHEMA = "month date, version long, attempt string"
+# Quotes without a date are kept together under this month, as nulls would not find each other.
+NO_MONTH = "1900-01-01"
+# A month's quotes are written by up to so many tasks.
+TICKER_PARTS = 8
 
 
 def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,6 +44,10 @@ def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(f"{source.rstrip('/')[:-1]}[{source.rstrip('/')[-1]}]")
 
 
+def _month() -> Column:
+    return F.coalesce(F.trunc("date", "month"), F.lit(NO_MONTH).cast("date"))
+
+
 def _latest_months(spark: SparkSession, target: str) -> DataFrame:
     """The attempt that holds each month's current rows: one row per month."""
     commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits")
@@ -49,12 +57,12 @@ def _latest_months(spark: SparkSession, target: str) -> DataFrame:
 def _merge_batch(target: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark, attempt = batch.sparkSession, uuid.uuid4().hex
-        arrived = batch.select(*QUOTE_COLUMNS).withColumn("month", F.trunc("date", "month"))
+        arrived = batch.select(*QUOTE_COLUMNS).withColumn("month", _month())
         months = arrived.select("month").distinct()
         stored = stored_quotes(spark, target).join(F.broadcast(months), "month", "left_semi")
         merged = settle_quotes(stored.select(*QUOTE_COLUMNS).unionByName(arrived.select(*QUOTE_COLUMNS)))
-        merged = merged.withColumn("month", F.trunc("date", "month"))
-        merged.repartition("month").write.mode("errorifexists").partitionBy("month").parquet(f"{target}/data/attempt={attempt}")
+        merged = merged.withColumn("month", _month())
+        merged.repartition("month", F.pmod(F.xxhash64("ticker"), F.lit(TICKER_PARTS))).write.mode("errorifexists").partitionBy("month").parquet(f"{target}/data/attempt={attempt}")
         version = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits").agg(F.coalesce(F.max("version"), F.lit(0)) + 1).first()[0]
         committed = months.select("month", F.lit(version).cast("long").alias("version"), F.lit(attempt).alias("attempt"))
         committed.coalesce(1).write.mode("append").parquet(f"{target}/commits")
@@ -81,7 +89,7 @@ def stored_quotes(spark: SparkSession, target: str) -> DataFrame:
     latest = _latest_months(spark, target)
     schema = TABLE_SCHEMAS["quotes_daily"]
     if latest.isEmpty():
-        return spark.createDataFrame([], schema).withColumn("month", F.trunc("date", "month"))
+        return spark.createDataFrame([], schema).withColumn("month", _month())
     stored = StructType([*schema.fields, StructField("attempt", StringType()), StructField("month", DateType())])
     rows = spark.read.schema(stored).parquet(f"{target}/data")
     return rows.join(F.broadcast(latest), ["attempt", "month"]).drop("attempt")

@@ -46,3 +46,14 @@ def test_single_file_and_folder_give_the_same_table(spark, sf001, tmp_path):
         start_quote_upsert(quote_stream(spark, source), f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress").awaitTermination()
         got = current_quotes(spark, f"{tmp_path}/{name}")
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_quotes_without_a_date_are_kept(spark, tmp_path):
+    rows = "ticker string, date date, open double, high double, low double, close double, adj_close double, volume long, loaded_at timestamp"
+    made_up = spark.sql(
+        "SELECT 'A' AS ticker, IF(id = 0, NULL, DATE'2020-01-02') AS date, 1D AS open, 1D AS high, 1D AS low, 1D AS close, "
+        "CAST(id AS DOUBLE) AS adj_close, 5L AS volume, timestamp_seconds(id) AS loaded_at FROM range(4)"
+    )
+    made_up.to(spark.createDataFrame([], rows).schema).repartition(2).write.parquet(f"{tmp_path}/feed")
+    start_quote_upsert(quote_stream(spark, f"{tmp_path}/feed", 1), f"{tmp_path}/quotes", f"{tmp_path}/progress").awaitTermination()
+    assert sorted((str(r.date), r.adj_close) for r in current_quotes(spark, f"{tmp_path}/quotes").collect()) == [("2020-01-02", 3.0), ("None", 0.0)]
