@@ -119,7 +119,7 @@ def shared_in_sample(signed: DataFrame) -> DataFrame:
                 [pa.array(part[order][starts].astype(np.int64)), pa.array(cut(hashes), pa.binary()), pa.array(cut(owner), pa.binary())], ["part", "hashes", "owners"]
             )
 
-    def count(group: pa.Table) -> pa.Table:
+    def shared(group: pa.Table) -> pa.Table:
         hashes, owner = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("hashes", np.uint32), ("owners", np.int64)))
         order = np.lexsort((owner, hashes))
         hashes, owner = hashes[order], owner[order]
@@ -127,11 +127,10 @@ def shared_in_sample(signed: DataFrame) -> DataFrame:
         lengths = np.diff(np.append(starts, len(hashes)))
         several = owner[starts] != owner[starts + lengths - 1]
         several |= hashes[starts] == 0
-        names, shared = np.unique(owner[np.repeat(several, lengths)], return_counts=True)
-        return pa.table({"signature": names, "shared": shared})
+        return pa.table({"signature": owner[np.repeat(several, lengths)]})
 
     dealt = signed.where("n > 0").select("signature", "sampled").mapInArrow(deal, "part long, hashes binary, owners binary")
-    return dealt.groupBy("part").applyInArrow(count, "signature long, shared long").groupBy("signature").agg(F.sum("shared").alias("shared"))
+    return dealt.groupBy("part").applyInArrow(shared, "signature long").groupBy("signature").agg(F.count("*").alias("shared"))
 
 
 def sized(table: DataFrame) -> DataFrame:
