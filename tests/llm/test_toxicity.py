@@ -54,3 +54,17 @@ def test_ngrams_do_not_depend_on_the_stretch_length(monkeypatch):
     whole = {int(s) for slots in toxicity.ngram_slots(text) for s in slots}
     monkeypatch.setattr(toxicity, "TEXT_STEP", 7)
     assert {int(s) for slots in toxicity.ngram_slots(text) for s in slots} == whole
+
+
+def test_weights_solve_the_penalised_regression():
+    rng = np.random.default_rng(5)
+    toxic = np.arange(60) % 3 == 0
+    rows = [np.unique(np.concatenate((rng.integers(0, 50, 12), rng.integers(50, 60, 4) + 10 * t))).astype(np.int32) for t in toxic]
+    model = toxicity.fit_weights(rows, toxic, penalty=0.5, passes=200, tolerance=1e-4)
+    # At the best weights, the penalty's pull on each weight equals that of the errors.
+    chance = 1 / (1 + np.exp([-model.margin(row) for row in rows]))
+    pull = np.zeros(len(model.weights))
+    for row, error in zip(rows, toxic - chance, strict=True):
+        pull[row] += error / np.sqrt(model.squares[row].sum())
+    assert np.allclose(0.5 * model.weights, pull * model.squares, atol=0.01)
+    assert abs(0.5 * model.intercept - (toxic - chance).sum()) < 0.05
