@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 WORD_REST = re.compile(r"\S*")
+# What parts the fields of a row or record without spaces: quotes, brackets, commas that are not part of a number, and
+# letters of scripts that are written without spaces.
+FIELD_END = re.compile(r"""["'\[\]{};|]+|,(?![0-9]{1,3}(?:[,.]|$))|[\u0e00-\u0eff\u3000-\u9fff\uff00-\uffef]+""")
 MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 
 # Marked sentences, made up for training: {kind:...} is personal data of that kind, everything else is not.
@@ -88,8 +92,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def word_fields(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The fields of a word; most words are a single one."""
+    cuts = [(start, start), *(cut.span() for cut in FIELD_END.finditer(text, start, end)), (end, end)]
+    return [(a, b) for (_, a), (b, _) in pairwise(cuts) if a < b]
+
+
 def word_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words that have a digit or an at sign, as positions of their words."""
+    """Runs of neighbouring words that have a digit or an at sign, as positions of their words.
+
+    In a word of several fields, such as a row of comma-separated values, each
+    field is a run of its own.
+    """
     runs: list[list[tuple[int, int]]] = []
     end = 0
     for hit in re.finditer("[0-9@]", text):
@@ -101,13 +115,17 @@ def word_runs(text: str) -> list[list[tuple[int, int]]]:
         if not runs or not text[end:start].isspace():
             runs.append([])
         end = WORD_REST.match(text, hit.start()).end()
-        runs[-1].append((start, end))
-    return runs
+        fields = word_fields(text, start, end)
+        if len(fields) == 1:
+            runs[-1] += fields
+        else:
+            runs += [*([field] for field in fields if re.search("[0-9@]", text[slice(*field)])), []]
+    return [run for run in runs if run]
 
 
 def word_shape(word: str) -> str:
-    """Digits become 9, capitals A, other letters a; of a long word the first 40 characters count."""
-    return "".join("9" if "0" <= c <= "9" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:40])
+    """Digits become 9, capitals A, other letters a."""
+    return "".join("9" if "0" <= c <= "9" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
 
 
 def feature_slots(words: Sequence[str]) -> list[list[int]]:

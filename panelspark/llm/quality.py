@@ -106,7 +106,7 @@ def hashed_features(text: str, forms: dict[str, str]) -> tuple[list[int], list[f
         if form is None:
             if len(forms) > 200_000:
                 forms.clear()
-            plain = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:60])
+            plain = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
             form = forms[word] = re.sub(r"(.)\1+", r"\1", plain)
         shares[form] += count
     total = max(1, sum(shares.values()))

@@ -43,6 +43,13 @@ def test_tagger_finds_unseen_forms_and_leaves_numbers_alone(tagger):
         assert found(clean) == []
 
 
+def test_numbers_in_rows_without_spaces_are_found(tagger):
+    found = lambda text: [(kind, text[a:b]) for kind, a, b, _ in pii.find_spans([text], tagger)[0]]
+    row = ",".join(["lamp", "42", "1,200", "north-west", "open"] * 30)
+    for text in (f"{row},555-010-7788,{row}", '{"name":"lamp","seen":[3,4,5],"note":"' + "x" * 90 + '","tel":"555-010-7788"}', "\u96fb\u8a71" * 40 + "555-010-7788\u3002"):
+        assert found(text) == [("phone", "555-010-7788")], text
+
+
 def test_tagged_words_beside_pattern_matches_stay(tagger):
     features = np.zeros_like(tagger.features)
     features[:, 1 + pii.KINDS.index("phone")] = 1
