@@ -322,8 +322,11 @@ def up_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def up_quintile_alphas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-factor alpha and Newey-West t-statistic of each UP quintile's return series."""
-    series = up_quintile_series(stored_up_panel(spark, data_dir))
-    d = series.join(factors_quarterly_frame(spark, data_dir), ["quarter"], "inner")
+    return up_quintile_alphas_frame(up_quintile_series(stored_up_panel(spark, data_dir)), factors_quarterly_frame(spark, data_dir))
+
+
+def up_quintile_alphas_frame(series: DataFrame, fq: DataFrame) -> DataFrame:
+    d = series.join(fq, ["quarter"], "inner")
     res = hac_ols(d, ["quintile"], "quarter", "ret", FOUR_FACTORS, max_lags=HAC_LAGS, min_obs=MIN_REGRESSION_ROWS)
     return res.where(F.col("term") == "intercept").select("quintile", F.col("coef").alias("alpha"), "t_stat", "n")
 

@@ -1,10 +1,10 @@
 """End-to-end point-in-time firm-month panel.
 
-Steps: deduplicate security months and parse returns; keep common stocks on
-the main exchanges by the name record valid each month; fold in delisting
+Steps: deduplicate security months and parse returns; fold in delisting
 returns; compute next month's delisting-adjusted excess return from all
-months (before any price screen, so targets never look past a screen);
-aggregate market equity over share classes and keep one security per company;
+months (before any price screen, so targets never look past a screen); sum each
+company's market equity over all its share classes, and keep its largest common
+stock on a main exchange by the name record valid that month;
 attach the latest linked annual statement already public at month end; form
 momentum; drop financials (keeping unknown industry) and prices below the
 minimum; winsorize the characteristics each month; write the panel as
@@ -37,10 +37,10 @@ def firm_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     base = timeseries.momentum(base, min_lag=2, max_lag=12, min_obs=8).withColumnRenamed("mom", "mom12_2")
     names = table(spark, data_dir, "security_names")
     base = match_interval(base, names, "permno", "date", "namedt", "nameendt", ["permno", "date"], ["shrcd", "exchcd", "siccd"])
-    base = base.where(F.col("shrcd").isin(*COMMON_SHARE_CODES) & F.col("exchcd").isin(*MAIN_EXCHANGES))
 
+    eligible = F.col("shrcd").isin(*COMMON_SHARE_CODES) & F.col("exchcd").isin(*MAIN_EXCHANGES)
     company = base.groupBy("permco", "date").agg(
-        F.max(F.struct(F.col("me"), F.col("permno"))).alias("_kept"), F.sum("me").alias("me_company")
+        F.max(F.when(eligible, F.struct("me", "permno"))).alias("_kept"), F.sum("me").alias("me_company")
     )
     base = base.join(
         company.select("permco", "date", F.col("_kept.permno").alias("permno"), "me_company"), ["permco", "date", "permno"], "inner"
