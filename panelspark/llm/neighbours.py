@@ -13,7 +13,7 @@ tables are merged and ranked by their exact cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import erf, sqrt
+from math import ceil, erf, log, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from panelspark.session import checkpoint_root
 
 TABLES = 2
-AXES = 3
 CELL_WIDTH = 0.8
+# Axes per table: an axis has about eight cells in common use, so each one more makes the buckets about eight times smaller.
+AXES = (3, 5)
+BUCKET_ROWS = 1_000
 # Wanted chance to find a neighbour in any of the tables.
 TARGET = 0.97
 # The typical distance to a neighbour is measured by brute force among this many rows.
@@ -46,6 +48,16 @@ class Table(NamedTuple):
         return np.floor((vectors @ self.axes + self.shift) / CELL_WIDTH).astype(np.int64)
 
 
+def axes_for(rows: int) -> int:
+    """Number of axes that keeps common buckets near ``BUCKET_ROWS`` rows, so that a query's work does not grow with the table."""
+    return min(max(ceil(log(max(rows, 1) / BUCKET_ROWS, 8)), AXES[0]), AXES[1])
+
+
+def random_tables(dimensions: int, axes: int) -> list[Table]:
+    rng, empty = np.random.default_rng(20_240), np.zeros((0, axes), np.int64)
+    return [Table(rng.normal(size=(dimensions, axes)), rng.uniform(0, CELL_WIDTH, axes), empty, empty[:, 0]) for _ in range(TABLES)]
+
+
 def bucket_key(cells: np.ndarray) -> np.ndarray:
     """One number per row of cell numbers; cells lie within +-500 for vectors of length one."""
     return (cells + 500) @ (1000 ** np.arange(cells.shape[1]))
@@ -130,9 +142,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 5, t
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     units = unit_vectors(sample)
-    distance, rng = neighbour_distance(units, neighbours), np.random.default_rng(20_240)
-    empty = np.zeros((0, AXES), np.int64)
-    tables = [Table(rng.normal(size=(units.shape[1], AXES)), rng.uniform(0, CELL_WIDTH, AXES), empty, empty[:, 0]) for _ in range(TABLES)]
+    distance, axes = neighbour_distance(units, neighbours), axes_for(usable.count())
+    tables = random_tables(units.shape[1], axes)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,14 +158,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 5, t
     counts = rows.groupBy("tab", "bucket").count().orderBy("tab", "bucket").toPandas()
     for number, table in enumerate(tables):
         own = counts[counts.tab == number]
-        cells = own.bucket.to_numpy()[:, None] // 1000 ** np.arange(AXES) % 1000 - 500
+        cells = own.bucket.to_numpy()[:, None] // 1000 ** np.arange(axes) % 1000 - 500
         tables[number] = table._replace(buckets=cells, counts=own["count"].to_numpy())
     share = 1 - (1 - target) ** (1 / TABLES)
+    step = min(64, max(1, 2_000_000 // max(table.buckets.size for table in tables)))  # queries weighed at once against all buckets
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
+            for at in range(0, len(batch), step):
+                part = batch.slice(at, step)
                 scaled = unit_vectors(part["vector"])
                 for number, table in enumerate(tables):
                     visited = visited_buckets(table, scaled, distance, share, neighbours + 1)

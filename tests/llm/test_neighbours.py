@@ -45,3 +45,28 @@ def test_small_tables_are_searched_whole(spark):
     found = neighbours.nearest_neighbours(rows, "vec_id = 0").orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3)]
     assert neighbours.nearest_neighbours(rows.limit(0), "true").count() == 0
+
+
+def compared_and_found(count, axes):
+    """Share of a clustered table that queries are compared with, and of nearest rows among it."""
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(count // 20, 32)), 20, axis=0) + 0.15 * rng.normal(size=(count, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = np.arange(0, count, count // 100)
+    distance = neighbours.neighbour_distance(vectors[rng.permutation(count)[:4000]], 1)
+    compared = np.zeros((len(queries), count), bool)
+    for table in neighbours.random_tables(32, axes):
+        buckets, bucket_of, counts = np.unique(table.cells(vectors), axis=0, return_inverse=True, return_counts=True)
+        table = table._replace(buckets=buckets, counts=counts)
+        for row, visited in zip(compared, neighbours.visited_buckets(table, vectors[queries], distance, 0.83, 6), strict=True):
+            row |= np.isin(bucket_of.ravel(), visited)
+    cosines = vectors[queries] @ vectors.T
+    cosines[np.arange(len(queries)), queries] = -2
+    nearest = np.argsort(-cosines, axis=1)[:, :5]
+    return compared.mean(), np.take_along_axis(compared, nearest, 1).mean()
+
+
+def test_larger_tables_compare_a_smaller_share():
+    assert [neighbours.axes_for(n) for n in (0, 2_000, 500_000, 4_000_000, 10**9)] == [3, 3, 3, 4, 5]
+    few, many = compared_and_found(20_000, 3), compared_and_found(20_000, 5)
+    assert many[0] < few[0] / 2 and min(few[1], many[1]) >= 0.9, (few, many)
