@@ -65,6 +65,26 @@ def test_boosting_does_not_depend_on_partitions(spark, panel):
             assert np.allclose(a.value, b.value, rtol=1e-9, atol=1e-12)
 
 
+@pytest.mark.parametrize("policy", [dict(max_depth=3), dict(max_depth=None, max_leaves=8, min_child_rows=5)])
+def test_small_folds_are_trained_without_a_job_per_tree(spark, panel, policy):
+    spark.sparkContext.setJobGroup("boosting", "small folds")
+    _fit(panel, n_rounds=30, learning_rate=0.3, **policy)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 15
+
+
+def test_adding_up_equal_rows_changes_no_model(spark, panel):
+    """65 bins of one feature are fewer than the rows, so that rows in one bin are added up; with room for 50 rows only, they are not."""
+    models = []
+    for most in (1000, 50):
+        booster = FoldBooster(panel, ["a"], {1: (0, 10), 2: (0, 12)}, BoostParams(n_rounds=12, max_leaves=6, max_depth=None, rows_per_partition=most))
+        models.append(booster.fit()[0])
+    for fold in models[0]:
+        for a, b in zip(models[0][fold], models[1][fold], strict=True):
+            assert a.feature == b.feature and a.bin == b.bin and a.cover == b.cover
+            assert np.allclose(a.value, b.value, rtol=1e-9, atol=1e-12)
+
+
 def _depth(t, node):
     parents = {c: p for p, (l, r) in enumerate(zip(t.left, t.right)) for c in (l, r) if c >= 0}
     d = 0
