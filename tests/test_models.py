@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+import pickle
 
 import numpy as np
 import pytest
@@ -85,6 +86,20 @@ def test_adding_up_equal_rows_changes_no_model(spark, panel):
             assert np.allclose(a.value, b.value, rtol=1e-9, atol=1e-12)
 
 
+def test_large_folds_send_splits_instead_of_sums(spark, panel, monkeypatch):
+    sent = []
+    find = FoldBooster._find_splits
+
+    def watched(*args):
+        found = find(*args)
+        sent.extend(len(pickle.dumps(split)) for split in found.values())
+        return found
+
+    monkeypatch.setattr(FoldBooster, "_find_splits", watched)
+    _fit(panel, n_rounds=2, max_depth=3, rows_per_partition=100)
+    assert sent and max(sent) < 1000  # the sums of one node take 4 features x 65 bins x 16 bytes
+
+
 def _depth(t, node):
     parents = {c: p for p, (l, r) in enumerate(zip(t.left, t.right)) for c in (l, r) if c >= 0}
     d = 0
