@@ -184,6 +184,15 @@ def test_network_learns_and_does_not_depend_on_partitions(spark, panel):
     np.testing.assert_allclose(predictions[0], predictions[1], atol=1e-6)
 
 
+def test_small_networks_are_trained_without_a_job_per_step(spark, panel):
+    scaling = {f: (np.zeros(4), np.ones(4)) for f in (1, 2)}
+    spark.sparkContext.setJobGroup("network", "small folds")
+    weights = FoldNetwork(panel, FEATS, {1: (0, 10), 2: (0, 12)}, scaling, NetworkParams(hidden=(8, 4), max_steps=60), 720).fit()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(weights) == [1, 2]
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("network")) < 5
+
+
 def test_network_gradient_equals_differences():
     rng = np.random.default_rng(2)
     params, x, y = init_weights([3, 5, 4, 1], 0), rng.normal(size=(20, 3)), rng.normal(size=20)
