@@ -147,17 +147,19 @@ def likely_sets(documents: DataFrame, signed: DataFrame, shingle_words: int, min
     likely = distinct.join(shared_in_sample(signed), "signature", "left").where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= own)
     likely = likely.select("signature", "doc_id").checkpoint()
 
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_hashes(text.as_py() or b"", shingle_words).tobytes() for text in texts], pa.binary())
-
-    @F.arrow_udf("long")
-    def sign(sets: pa.Array) -> pa.Array:
-        return pa.array([signature(np.frombuffer(s.as_py(), np.uint64)) for s in sets], pa.int64())
-
-    sets = documents.select("doc_id", "text").join(sized(likely), "doc_id").select("signature", shingles(F.col("text").cast("binary")).alias("shingles"))
-    # An id may stand on several texts; only the one with the right signature counts.
-    sets = sets.where(sign(F.col("shingles")) == F.col("signature")).groupBy("signature").agg(F.first("shingles").alias("shingles"))
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for wanted, text in zip(batch["signature"].to_pylist(), batch["text"]):
+                found = shingle_hashes(text.as_py() or b"", shingle_words)
+                # An id may stand on several texts; only the one with the right signature counts.
+                if signature(found) == wanted:
+                    kept.append((wanted, found.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.int64()), pa.array([s for _, s in kept], pa.binary())], ["signature", "shingles"])
+
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(sized(likely), "doc_id").select("signature", "text")
+    # One pass makes and checks the sets, so that each task needs a single Python worker.
+    sets = texts.mapInArrow(shingles, "signature long, shingles binary").groupBy("signature").agg(F.first("shingles").alias("shingles"))
     return sets.select(F.monotonically_increasing_id().alias("id"), "signature", F.expr("bigint(octet_length(shingles) / 8)").alias("n"), "shingles")
 
 

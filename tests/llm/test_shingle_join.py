@@ -87,3 +87,12 @@ def test_odd_rows(spark):
     found = sorted(((r.doc_id or 0), r.n_shingles, (r.component_id or 0)) for r in shingle_join.similar_documents(documents).collect())
     assert found == [(0, 1, 0), (0, 1, 5), (5, 1, 5), (5, 1, 5), (5, 2, 5), (6, 2, 5), (7, 0, 7)]
     assert shingle_join.similar_documents(documents.limit(0)).count() == 0
+
+
+def test_sets_are_made_once_by_one_python_worker(spark):
+    # Texts made up for the test.
+    documents = spark.range(50).selectExpr("id AS doc_id", "concat('a b c d e f ', id % 25) AS text")
+    signed = shingle_join.signatures(documents, 5).checkpoint()
+    sets = shingle_join.likely_sets(documents, signed, 5, 80)
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
